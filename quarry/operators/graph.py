@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,21 +162,34 @@ def connected_components(g: Graph) -> DataFrame:
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def _propagate_min(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Fixpoint of ``label(dst) = min(label(dst), label(src))`` along ``edges``
-    (``src``, ``dst``); ``labels`` is ``(id, label)`` for every vertex."""
+def _propagate_min(labels: DataFrame, edges: DataFrame, rounds_per_cut: int = 4) -> DataFrame:
+    """Fixpoint of ``label(v) = min(label(v), label(u) for edges u -> v)``;
+    ``labels`` is ``(id, label)`` for every vertex, ``edges`` is ``(src, dst)``.
+
+    Every vertex gets a self edge, so one round is a single join and a
+    partially aggregated ``min`` that reads the previous labels once; the plan
+    of ``rounds_per_cut`` rounds therefore grows linearly, and is then
+    checkpointed. Labels only decrease, so an unchanged label sum across a
+    checkpoint means no label moved in any of those rounds: the fixpoint.
+    """
+    looped = edges.select("src", "dst").unionByName(
+        labels.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+    looped = _cut(looped)
     labels = _cut(labels)
+    last = _label_sum(labels)
     while True:
-        sent = (edges.join(labels.withColumnRenamed("id", "src"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("got")))
-        nxt = (labels.join(sent, "id", "left")
-               .select("id", F.least("label", F.coalesce("got", "label")).alias("label"),
-                       (F.coalesce("got", "label") < F.col("label")).alias("moved")))
-        nxt = _cut(nxt)
-        changed = nxt.where("moved").limit(1).count()
-        labels = nxt.select("id", "label")
-        if changed == 0:
+        for _ in range(rounds_per_cut):
+            labels = (looped.join(labels.withColumnRenamed("id", "src"), "src")
+                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
+        labels = _cut(labels)
+        now = _label_sum(labels)
+        if now == last:
             return labels
+        last = now
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
 def strongly_connected_components(g: Graph) -> DataFrame:
@@ -197,19 +211,16 @@ def strongly_connected_components(g: Graph) -> DataFrame:
         done = part if done is None else done.union(part)
 
     while active.limit(1).count() > 0:
-        # (1) trimming, repeated until nothing more falls off.
-        while True:
-            ins = edges.select(F.col("dst").alias("id")).distinct()
-            outs = edges.select(F.col("src").alias("id")).distinct()
-            keep = active.join(ins, "id", "left_semi").join(outs, "id", "left_semi")
-            keep = _cut(keep)
-            trimmed = _cut(active.join(keep, "id", "left_anti"))
-            if trimmed.limit(1).count() == 0:
-                break
-            finish(trimmed.select("id", F.col("id").alias("component")))
-            active = keep
-            edges = _cut(edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi")
-                         .join(keep.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        # (1) trimming: a vertex with no incoming or no outgoing edge left is
+        # its own component.
+        ins = edges.select(F.col("dst").alias("id"))
+        outs = edges.select(F.col("src").alias("id"))
+        keep = _cut(active.join(ins, "id", "left_semi").join(outs, "id", "left_semi"))
+        finish(_cut(active.join(keep, "id", "left_anti")
+                    .select("id", F.col("id").alias("component"))))
+        active = keep
+        edges = _cut(edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi")
+                     .join(keep.withColumnRenamed("id", "dst"), "dst", "left_semi"))
         if active.limit(1).count() == 0:
             break
         # (2) forward colouring.
@@ -237,41 +248,54 @@ def strongly_connected_components(g: Graph) -> DataFrame:
 
 
 def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
-             max_iter: int | None = None) -> DataFrame:
+             max_iter: int | None = None, rounds_per_cut: int = 4) -> DataFrame:
     """``(id, rank)``: unnormalised PageRank, the fixed point of
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))`` over edge rows
     ``u -> v`` (repeats counted, loops included, rank of sinks lost).
 
-    Jacobi rounds from ``r = reset`` until no rank moves by more than ``tol``
-    (or ``max_iter`` rounds). The edge list, with each row's ``1 / outdeg``
-    share, is hash-partitioned on ``src`` and checkpointed once; ranks are kept
-    partitioned on ``id`` the same way, so the per-round join reads both sides
-    in place and the only shuffle is the partially aggregated sum of shares.
+    Jacobi rounds from ``r = reset``, checked every ``rounds_per_cut`` rounds,
+    until the last round moved no rank by more than ``tol`` (so it may run a
+    few rounds past that point, only closer to the fixed point), or until
+    ``max_iter`` rounds. Each round reads the previous ranks once, so the
+    rounds between two checkpoints form a linear plan. The edge list, with each
+    row's ``1 / outdeg`` share and a zero self-share per vertex, is
+    hash-partitioned on ``src`` and cached (a static input with a short
+    lineage); ranks come out of each round hash-partitioned the same way, so
+    the join reads both sides in place and the only shuffle per round is the
+    partially aggregated sum of shares per destination.
     """
     spark = g.edges.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    # Each vertex also sends a zero share to itself, so every vertex appears in
+    # every round's sum and no join with the vertex list is needed.
+    selves = g.vertices.select(F.col("id").alias("src")).distinct().select(
+        "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"))
     shares = (g.edges.select("src", "dst").join(out, "src")
               .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-              .repartition(parts, "src"))
-    shares = _cut(shares)
-    ranks = _cut(g.vertices.select("id").distinct()
-                 .select(F.col("id").alias("src"), F.lit(reset).alias("rank"))
-                 .repartition(parts, "src"))
+              .unionByName(selves)
+              .repartition(parts, "src")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranks = selves.select("src", F.lit(reset).alias("rank"))
     rounds = 0
-    while True:
-        got = (shares.join(ranks, "src")
-               .groupBy(F.col("dst").alias("src"))
+
+    def step(r: DataFrame) -> DataFrame:
+        got = (shares.join(r, "src").groupBy(F.col("dst").alias("src"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        nxt = (ranks.join(got, "src", "left")
-               .select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0)))
-                       .alias("rank"), F.col("rank").alias("prev"))
-               .repartition(parts, "src"))
-        nxt = _cut(nxt)
-        rounds += 1
-        moved = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
-        ranks = nxt.select("src", "rank")
+        return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"))
+
+    while True:
+        for _ in range(rounds_per_cut - 1):
+            ranks = step(ranks)
+        last = step(ranks)
+        rounds += rounds_per_cut
+        # The previous round rides along so the cut state carries the change.
+        state = _cut(last.join(ranks.withColumnRenamed("rank", "prev"), "src"))
+        moved = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
+        ranks = state.select("src", "rank")
         if moved <= tol or (max_iter is not None and rounds >= max_iter):
+            shares.unpersist()
             return ranks.select(F.col("src").alias("id"), "rank")
 
 

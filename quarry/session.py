@@ -10,16 +10,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "quarry") -> SparkSession:
+                  app_name: str = "quarry", driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE is on so that shuffle partitions coalesce and skewed join partitions
     are split at run time; the session time zone is UTC because every
-    timestamp in the feed jobs is a UTC instant; the web UI stays off.
+    timestamp in the feed jobs is a UTC instant; the web UI stays off. The
+    driver memory only takes effect when this call starts the JVM (in local
+    mode it is the memory of every task).
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
