@@ -174,8 +174,8 @@ def _propagate_min(labels: DataFrame, edges: DataFrame, rounds_per_cut: int = 4)
     """
     looped = edges.select("src", "dst").unionByName(
         labels.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-    looped = _cut(looped)
-    labels = _cut(labels)
+    # A static input of the loop: cached, with the short lineage of its inputs.
+    looped = looped.persist(StorageLevel.MEMORY_AND_DISK)
     last = _label_sum(labels)
     while True:
         for _ in range(rounds_per_cut):
@@ -184,6 +184,7 @@ def _propagate_min(labels: DataFrame, edges: DataFrame, rounds_per_cut: int = 4)
         labels = _cut(labels)
         now = _label_sum(labels)
         if now == last:
+            looped.unpersist()
             return labels
         last = now
 
@@ -210,21 +211,21 @@ def strongly_connected_components(g: Graph) -> DataFrame:
         nonlocal done
         done = part if done is None else done.union(part)
 
-    while active.limit(1).count() > 0:
+    def among(e: DataFrame, ids: DataFrame) -> DataFrame:
+        return (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+                .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+
+    while True:
         # (1) trimming: a vertex with no incoming or no outgoing edge left is
         # its own component.
-        ins = edges.select(F.col("dst").alias("id"))
-        outs = edges.select(F.col("src").alias("id"))
-        keep = _cut(active.join(ins, "id", "left_semi").join(outs, "id", "left_semi"))
-        finish(_cut(active.join(keep, "id", "left_anti")
-                    .select("id", F.col("id").alias("component"))))
-        active = keep
-        edges = _cut(edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi")
-                     .join(keep.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-        if active.limit(1).count() == 0:
+        keep = _cut(active.join(edges.select(F.col("dst").alias("id")), "id", "left_semi")
+                    .join(edges.select(F.col("src").alias("id")), "id", "left_semi"))
+        finish(active.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
+        if keep.limit(1).count() == 0:
             break
-        # (2) forward colouring.
-        colour = _propagate_min(active.select("id", F.col("id").alias("label")), edges)
+        edges = _cut(among(edges, keep))
+        # (2) forward colouring: the smallest id reaching each vertex.
+        colour = _propagate_min(keep.select("id", F.col("id").alias("label")), edges)
         colour = colour.withColumnRenamed("label", "colour")
         ce = (edges.join(colour.withColumnRenamed("id", "src").withColumnRenamed("colour", "cs"),
                          "src")
@@ -236,12 +237,11 @@ def strongly_connected_components(g: Graph) -> DataFrame:
                               .alias("label"))
         back = _propagate_min(start, ce.select(F.col("dst").alias("src"),
                                                F.col("src").alias("dst")))
-        found = _cut(back.where(F.col("label") == 0).join(colour, "id")
-                     .select("id", F.col("colour").alias("component")))
+        found = back.where(F.col("label") == 0).join(colour, "id").select(
+            "id", F.col("colour").alias("component"))
         finish(found)
-        active = _cut(active.join(found.select("id"), "id", "left_anti"))
-        edges = _cut(ce.join(active.withColumnRenamed("id", "src"), "src", "left_semi")
-                     .join(active.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+        active = _cut(keep.join(found.select("id"), "id", "left_anti"))
+        edges = _cut(among(ce, active))
     if done is None:
         return g.vertices.select("id", F.col("id").alias("component"))
     return done.select(F.col("id").cast("bigint"), F.col("component").cast("bigint"))
