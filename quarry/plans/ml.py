@@ -116,8 +116,11 @@ def kmeans_kernels(spark: SparkSession, base_dir: str, k: int = 2, seed: int = 1
 def hull_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
     """Elastic-net coefficients of hull resistance; prints the fit summary."""
     run = M.elastic_net(read_table(spark, base_dir, "hull_trials"), HULL_FEATURES, "resistance")
+    res = run.residuals.agg(F.count(F.lit(1)).alias("n"),
+                            F.sqrt(F.avg(F.col("residuals") ** 2)).alias("rms")).first()
     _report("elastic net", {"iterations": run.iterations,
-                            "objective_history": run.objective_history})
+                            "objective_history": run.objective_history,
+                            "residuals": res["n"], "residual_rms": res["rms"]})
     return run.terms
 
 
