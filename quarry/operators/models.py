@@ -153,6 +153,7 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int = 2, seed: int = 1,
     asm = VectorAssembler(inputCols=list(features), outputCol="_v").transform(df).persist()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_v",
                    predictionCol=out).fit(asm)
+    asm.unpersist()
     assigned = model.transform(asm).drop("_v")
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return KMeansRun(assigned.withColumn(out, F.col(out).cast("int")), centres)
@@ -214,4 +215,5 @@ def als_predict(ratings: DataFrame, *, rank: int = 10, max_iter: int = 5, reg: f
                        F.sqrt(F.avg((F.col("prediction") - F.col(rating)) ** 2)).alias("rmse")
                        ).first()
     n_test = test.count()
+    coded.unpersist()
     return AlsRun(scored, float(stats["rmse"] or 0.0), int(n_test - stats["n"]))
