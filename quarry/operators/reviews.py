@@ -15,10 +15,11 @@ heap (``TakeOrderedAndProject``) rather than a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stars import star_value
+from quarry.functions.text import whitespace_tokens
 
 
 def _distinct_ids(df: DataFrame, key: str) -> DataFrame:
@@ -217,6 +218,31 @@ def tagged_business_reviews(reviews: DataFrame, businesses: DataFrame,
     return revs.unionByName(bus)
 
 
+def review_length_by_stars(reviews: DataFrame) -> DataFrame:
+    """Per star value: review rows and the mean number of whitespace tokens of
+    their texts, to relate how long reviews are to how they rate. Rows whose
+    stars are not a number are left out."""
+    return (reviews.select(star_value("stars").alias("stars"),
+                           F.size(whitespace_tokens("text")).alias("words"))
+            .where(F.col("stars").isNotNull())
+            .groupBy("stars")
+            .agg(F.count(F.lit(1)).alias("review_count"), F.avg("words").alias("avg_words")))
+
+
+def monthly_reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer and calendar month of ``review_date``: review rows that month
+    and the reviewer's running total up to it.
+
+    Rows are first counted per (user, month), so the running-total window only
+    sees one row per month of each reviewer, however many reviews a prolific
+    reviewer writes.
+    """
+    monthly = (reviews.select("user_id", F.trunc("review_date", "month").alias("month"))
+               .groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("reviews")))
+    w = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("running_total", F.sum("reviews").over(w))
+
+
 def cluster_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition on ``key`` and sort within partitions, so that a write
     puts all rows of one key together in one file."""

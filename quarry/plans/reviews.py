@@ -102,6 +102,16 @@ def tagged_business_reviews(spark: SparkSession, base_dir: str, needle: str = "P
     return spark.read.parquet(path)
 
 
+def review_length_by_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count and mean word count per numeric star value."""
+    return ops.review_length_by_stars(_r(spark, base_dir))
+
+
+def monthly_reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews per reviewer and month, with the reviewer's running total."""
+    return ops.monthly_reviewer_activity(_r(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over views
 # named after the tables. Tests compare the jobs with these.
 _STARS = r"TRY_CAST(regexp_replace(stars, '^\s+|\s+$', '', 'g') AS DOUBLE)"
@@ -190,3 +200,16 @@ UNION ALL
 SELECT business_id, 'bus::' || coalesce(categories, '') || ' ' || full_address AS tagged
 FROM businesses WHERE contains(full_address, 'Palo')
 """
+
+REVIEW_LENGTH_BY_STARS_SQL = f"""
+SELECT {_STARS} AS stars, count(*) AS review_count,
+       avg(len(regexp_extract_all(text, '[^ \t\n\r\f]+'))) AS avg_words
+FROM reviews WHERE {_STARS} IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_REVIEWER_ACTIVITY_SQL = """
+SELECT user_id, month, reviews,
+       sum(reviews) OVER (PARTITION BY user_id ORDER BY month) AS running_total
+FROM (SELECT user_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS reviews
+      FROM reviews GROUP BY ALL)
+"""

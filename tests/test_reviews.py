@@ -84,7 +84,8 @@ def test_sunnyvale_matches_ny(spark):
     "top_rated_businesses", "user_average_by_name", "reviews_at_location",
     "most_active_reviewers", "star_totals_in_region", "count_by_address",
     "businesses_matching", "top_zip_codes", "highest_average_ratings",
-    "lowest_average_ratings", "rating_summary", "tagged_business_reviews"])
+    "lowest_average_ratings", "rating_summary", "tagged_business_reviews",
+    "review_length_by_stars", "monthly_reviewer_activity"])
 def test_job_matches_reference_sql(spark, sf001, name):
     df = getattr(P, name)(spark, sf001)
     assert check_against_sql(df, sf001, getattr(P, name.upper() + "_SQL")) > 0
@@ -104,3 +105,14 @@ def test_tagged_rows_of_a_business_share_one_file(spark, sf001):
         "business_id", F.col("_metadata.file_path").alias("file"))
     per_key = df.groupBy("business_id").agg(F.countDistinct("file").alias("files"))
     assert per_key.where("files > 1").count() == 0
+
+
+def test_monthly_activity_running_total(spark):
+    import datetime as dt
+    rows = [("r1", "u1", dt.date(2024, 1, 5)), ("r2", "u1", dt.date(2024, 1, 9)),
+            ("r3", "u1", dt.date(2024, 3, 1)), ("r4", "u2", dt.date(2024, 2, 2))]
+    df = spark.createDataFrame(rows, "review_id string, user_id string, review_date date")
+    got = sorted((r.user_id, str(r.month), r.reviews, r.running_total)
+                 for r in R.monthly_reviewer_activity(df).collect())
+    assert got == [("u1", "2024-01-01", 2, 2), ("u1", "2024-03-01", 1, 3),
+                   ("u2", "2024-02-01", 1, 1)]
