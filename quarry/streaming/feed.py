@@ -1,18 +1,21 @@
 """Structured Streaming jobs over the post feed.
 
 * :func:`land_stream` appends every arriving micro-batch as its own folder of
-  JSON-line files. Progress lives in the checkpoint, and each batch folder is
-  written with ``overwrite`` under its batch id, so a batch replayed after a
-  failure replaces its own output: nothing is lost or doubled. Files appear
-  only when a batch's write job commits.
+  JSON-line files. Progress lives in the checkpoint. Each batch is written to
+  a hidden staging folder and then renamed to ``batch=<id>`` in one step, so
+  readers never see a partial batch; a batch replayed after a restart finds
+  its folder already in place and writes nothing, so nothing is lost or
+  doubled.
 * :func:`keyword_window_counts` counts keyword mentions per keyword and
   event-time window with a watermark, in update mode; each batch's updated
-  counts land in their own folder, and :func:`latest_counts` reads the final
-  count of every window back.
+  counts are published the same way, and :func:`latest_counts` reads the
+  final count of every window back.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +33,24 @@ def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def _publish_once(batch: DataFrame, root: str, batch_id: int, fmt: str) -> None:
+    """Write ``batch`` as ``root/batch=<id>`` unless that folder exists already.
+
+    The files go to a uniquely named folder under ``root/_staging`` first and
+    are moved into place with one directory rename.
+    """
+    spark = batch.sparkSession
+    jvm = spark.sparkContext._jvm
+    final = jvm.org.apache.hadoop.fs.Path(f"{root}/batch={batch_id}")
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return
+    staging = f"{root}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
+    batch.write.format(fmt).save(staging)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
+        raise RuntimeError(f"could not publish batch {batch_id} under {root}")
+
+
 def _trigger(writer, interval: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
@@ -41,7 +62,7 @@ def land_stream(stream: DataFrame, out_dir: str, checkpoint: str, interval: str
     root = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").json(f"{root}/batch={batch_id}")
+        _publish_once(batch, root, batch_id, "json")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, interval, available_now).start()
@@ -71,7 +92,7 @@ def keyword_window_counts(stream: DataFrame, keywords: list[str], out_dir: str,
     root = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        _publish_once(batch, root, batch_id, "parquet")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
