@@ -24,6 +24,16 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root
 
 
+def _pinned(df: DataFrame, key: str) -> DataFrame:
+    """A static input of an iterative job: checkpointed (short plan, nothing
+    to recompute), hash-partitioned on ``key`` and cached, so every round
+    joins it in place on ``key`` without planning or shuffling it again."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pinned = _cut(df).repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
+
+
 class Graph(NamedTuple):
     vertices: DataFrame
     edges: DataFrame
@@ -248,7 +258,7 @@ def strongly_connected_components(g: Graph) -> DataFrame:
 
 
 def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
-             max_iter: int | None = None, rounds_per_cut: int = 4) -> DataFrame:
+             max_iter: int | None = None, rounds_per_cut: int = 8) -> DataFrame:
     """``(id, rank)``: unnormalised PageRank, the fixed point of
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))`` over edge rows
     ``u -> v`` (repeats counted, loops included, rank of sinks lost).
@@ -259,8 +269,8 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     ``max_iter`` rounds. Each round reads the previous ranks once, so the
     rounds between two checkpoints form a linear plan. The edge list, with each
     row's ``1 / outdeg`` share and a zero self-share per vertex, is
-    hash-partitioned on ``src`` and cached (a static input with a short
-    lineage); ranks come out of each round hash-partitioned the same way, so
+    checkpointed, hash-partitioned on ``src`` and cached; ranks come out of
+    each round hash-partitioned the same way, so
     the join reads both sides in place and the only shuffle per round is the
     partially aggregated sum of shares per destination.
     """
@@ -272,11 +282,9 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     # every round's sum and no join with the vertex list is needed.
     selves = g.vertices.select(F.col("id").alias("src")).distinct().select(
         "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"))
-    shares = (g.edges.select("src", "dst").join(out, "src")
-              .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-              .unionByName(selves)
-              .repartition(parts, "src")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    shares = _pinned(g.edges.select("src", "dst").join(out, "src")
+                     .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+                     .unionByName(selves), "src")
     ranks = selves.select("src", F.lit(reset).alias("rank"))
     rounds = 0
 
