@@ -41,6 +41,21 @@ def require(cond: Column, message: Column | str) -> Column:
     return F.when(~cond, F.raise_error(msg))
 
 
+def check_field_count(df: DataFrame, n: int, fields: str = "fields", at_least: bool = False,
+                      on_bad: str = "drop") -> DataFrame:
+    """Keep records with exactly (or at least) ``n`` fields. ``on_bad='drop'``
+    leaves the others out; ``on_bad='fail'`` fails the query on the first one."""
+    ok = field_count_ok(F.col(fields), n, at_least)
+    if on_bad == "drop":
+        return df.where(ok)
+    if on_bad == "fail":
+        msg = F.concat(F.lit(f"record without {n} fields: "),
+                       F.array_join(F.col(fields), "|"))
+        return df.withColumn("_check", require(ok, msg)).where(
+            F.col("_check").isNull()).drop("_check")
+    raise ValueError(f"unknown on_bad policy {on_bad!r}")
+
+
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str],
                    sep: str = "^", mode: str = "literal") -> DataFrame:
     """Lines as ``value``, ``fields`` (the split array) and one string column per

@@ -23,6 +23,15 @@ def test_split_modes(spark):
     assert lit == ["a", "", "b"] and anyc == ["a", "b"]
 
 
+def test_field_count_policies(spark):
+    df = spark.createDataFrame([("a^b",), ("a^b^c",)], "value string").select(
+        delimited.split_fields(F.col("value")).alias("fields"))
+    assert delimited.check_field_count(df, 2).count() == 1
+    assert delimited.check_field_count(df, 2, at_least=True).count() == 2
+    with pytest.raises(Exception):
+        delimited.check_field_count(df, 2, on_bad="fail").collect()
+
+
 def test_read_lines_keeps_carriage_returns_and_empty_lines(spark, tmp_dir):
     write(f"{tmp_dir}/a.txt", "x\r\ny\n\nz\n")
     got = [r.value for r in read_lines(spark, tmp_dir).collect()]
