@@ -3,7 +3,7 @@ stored below ``base_dir``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
@@ -102,7 +102,8 @@ def collaboration_graph_report(spark: SparkSession, base_dir: str, k: int = 5) -
     def ranked(df: DataFrame, measure: str, value: str, desc: bool = True) -> DataFrame:
         order = [F.desc(value), F.asc("id")] if desc else [F.asc("id")]
         top = df.orderBy(*order).limit(k)
-        pos = F.row_number().over(_w(order))
+        # Numbering the k rows left after the limit: a bounded, tiny window.
+        pos = F.row_number().over(Window.orderBy(*order))
         return top.select(F.lit(measure).alias("measure"), pos.cast("int").alias("position"),
                           "id", F.col(value).cast("double").alias("value"))
 
@@ -116,11 +117,6 @@ def collaboration_graph_report(spark: SparkSession, base_dir: str, k: int = 5) -
     return out
 
 
-def _w(order):
-    from pyspark.sql import Window
-    return Window.orderBy(*order)
-
-
 # Reference SQL (DuckDB dialect) for the graph jobs that SQL states directly.
 _VERTICES = """(SELECT id, name, age FROM people
    UNION ALL
