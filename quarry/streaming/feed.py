@@ -6,6 +6,8 @@
   readers never see a partial batch; a batch replayed after a restart finds
   its folder already in place and writes nothing, so nothing is lost or
   doubled.
+* :func:`annotate_stream` runs the sentence annotation on every micro-batch
+  and publishes it the same way.
 * :func:`keyword_window_counts` counts keyword mentions per keyword and
   event-time window with a watermark, in update mode; each batch's updated
   counts are published the same way, and :func:`latest_counts` reads the
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarry.operators.posts import keyword_mentions
+from quarry.operators.posts import annotate_posts, keyword_mentions
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
@@ -99,6 +101,21 @@ def keyword_window_counts(stream: DataFrame, keywords: list[str], out_dir: str,
     return _trigger(writer, interval, available_now).start()
 
 
+def annotate_stream(stream: DataFrame, gazetteer: dict[str, str], lexicon_words: DataFrame,
+                    out_dir: str, checkpoint: str, interval: str = "2 seconds",
+                    available_now: bool = False) -> StreamingQuery:
+    """Annotate the feed as it arrives: each micro-batch goes through the batch
+    annotation job (sentences, tags, sentiment), whose sentiment step regroups
+    tokens, and is published as ``out_dir/batch=<id>`` parquet."""
+    root = out_dir.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _publish_once(annotate_posts(batch, gazetteer, lexicon_words), root, batch_id, "parquet")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, interval, available_now).start()
+
+
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final count of every (keyword, window): the value of its latest update."""
     updates = spark.read.parquet(out_dir)

@@ -63,3 +63,24 @@ def test_window_counts_match_batch(spark, tmp_dir):
         want[key] = want.get(key, 0) + 1
     assert got == want
     assert spark.read.parquet(out).select(F.max("batch")).first()[0] >= 1
+
+
+def test_annotate_stream_matches_batch(spark, tmp_dir):
+    from quarry.operators import lexicon as L
+    from quarry.operators import posts as O
+    from quarry.plans.posts import GAZETTEER
+    from oracle import assert_same_rows
+    inbox, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _drop(spark, _rows(0, 4), inbox)
+    _drop(spark, _rows(4, 4), inbox)
+    lex = spark.createDataFrame([("about", "positive", None)],
+                                "word string, list string, codes string")
+    words = L.sentiment_words(lex)
+    feed.annotate_stream(feed.read_feed_stream(spark, inbox, schema, 1), GAZETTEER, words, out,
+                         ckpt, available_now=True).awaitTermination()
+    got = spark.read.parquet(out).drop("batch")
+    want = O.annotate_posts(spark.read.parquet(inbox), GAZETTEER, words)
+    cols = ["post_id", "sentence_no", "sentence", "sentiment"]
+    assert_same_rows([tuple(r) for r in got.select(cols).collect()],
+                     [tuple(r) for r in want.select(cols).collect()])
