@@ -76,8 +76,10 @@ def contiguous_folds(df: DataFrame, order: Sequence[Column], k: int = 5,
     position ``p`` of ``n`` rows in ``order``."""
     pos = global_position(df, order)
     n = pos.agg(F.count(F.lit(1))).first()[0]
-    return pos.withColumn(out, (F.floor(F.col("pos") * F.lit(k) / F.lit(max(n, 1))) + 1)
-                          .cast("int")).drop("pos")
+    # Exact integer arithmetic: a double quotient could round across a fold
+    # boundary once positions pass 2^53.
+    fold = F.expr(f"CAST(pos * {int(k)} div {max(n, 1)} AS INT) + 1")
+    return pos.withColumn(out, fold).drop("pos")
 
 
 def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -87,7 +89,8 @@ def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
 
 
 def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start: int = 1,
-                      stop: int = 10, salt_buckets: int = 256, out: str = "part") -> DataFrame:
+                      stop: int = 10, salt_buckets: int = 256, out: str = "part",
+                      copies_per_task: int = 1_000_000) -> DataFrame:
     """Add ``out``: ``test`` for the rows at positions ``start..stop`` (1-based) of
     each group in ``order``, ``train`` for the rest. Identical rows are
     interchangeable.
@@ -98,7 +101,8 @@ def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start:
     bounded candidate set (at most ``salt_buckets * stop`` rows per group) is
     ranked per group. The exact number of test copies of every candidate is
     then joined back on the full row, so a group holding a third of the table
-    never lands in one task.
+    never lands in one task; identical copies are expanded again in bounded
+    chunks spread over tasks.
     """
     cols = df.columns
     key = [F.col(c) for c in cols]
@@ -122,7 +126,14 @@ def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start:
     tests = ranked.select(*flags, *filled, n_test.alias("_test")).where(F.col("_test") > 0)
     keyed = counted.select(*key, "_copies", *flags, *filled)
     joined = keyed.join(tests, [f"_null_{c}" for c in cols] + [f"_v_{c}" for c in cols], "left")
-    expanded = joined.select(*key, F.coalesce("_test", F.lit(0)).alias("_test"),
-                             F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_i"))
+    # Copies are expanded back in chunks of at most `copies_per_task`, spread
+    # over tasks, so a row repeated a billion times is not rebuilt in one task.
+    chunks = joined.select(*key, "_copies", F.coalesce("_test", F.lit(0)).alias("_test"),
+                           F.explode(F.sequence(F.lit(0), F.expr(
+                               f"(_copies - 1) div {int(copies_per_task)}"))).alias("_chunk"))
+    chunks = chunks.repartition(*key, "_chunk")
+    lo = F.col("_chunk") * copies_per_task + 1
+    hi = F.least(F.col("_copies"), (F.col("_chunk") + 1) * copies_per_task)
+    expanded = chunks.select(*key, "_test", F.explode(F.sequence(lo, hi)).alias("_i"))
     return expanded.select(*key, F.when(F.col("_i") <= F.col("_test"), F.lit("test"))
                            .otherwise(F.lit("train")).alias(out))

@@ -45,7 +45,7 @@ def test_holdout_hot_user_keeps_exactly_ten(spark):
     rows = [(7, i % 50, 3.0, i % 40) for i in range(3000)] + [(8, 1, 1.0, 5)] * 3
     df = spark.createDataFrame(rows, RAT)
     out = S.per_group_holdout(df, "user_id", [F.col("ts"), F.col("item_id")], 1, 10,
-                              salt_buckets=16)
+                              salt_buckets=16, copies_per_task=7)
     counts = {(r.user_id, r.part): r["count"] for r in out.groupBy("user_id", "part").count().collect()}
     assert counts == {(7, "test"): 10, (7, "train"): 2990, (8, "test"): 3}
     firsts = sorted((r.ts, r.item_id) for r in out.where("part = 'test' and user_id = 7").collect())
