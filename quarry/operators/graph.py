@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root
 
 
-def _pinned(df: DataFrame, key: str) -> DataFrame:
+def _pinned(df: DataFrame, *keys: str) -> DataFrame:
     """A static input of an iterative job: checkpointed (short plan, nothing
-    to recompute), hash-partitioned on ``key`` and cached, so every round
-    joins it in place on ``key`` without planning or shuffling it again."""
+    to recompute), hash-partitioned on ``keys`` and cached, so every round
+    joins it in place on ``keys`` without planning or shuffling it again."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pinned = _cut(df).repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = _cut(df).repartition(parts, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
 
@@ -270,26 +270,45 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     rounds between two checkpoints form a linear plan. The edge list, with each
     row's ``1 / outdeg`` share and a zero self-share per vertex, is
     checkpointed, hash-partitioned on ``src`` and cached; ranks come out of
-    each round hash-partitioned the same way, so
-    the join reads both sides in place and the only shuffle per round is the
-    partially aggregated sum of shares per destination.
+    each round hash-partitioned the same way, so the join reads both sides in
+    place and the only shuffle per round is the partially aggregated sum of
+    shares per destination, plus a small shuffle of the ranks themselves. Edges
+    of hot sources (a hub may own a third of the edges) are salted across
+    partitions by destination and their ranks copied to each salt, so no task
+    carries a hub's edges alone.
     """
     spark = g.edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    out = _cut(g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")))
     # Each vertex also sends a zero share to itself, so every vertex appears in
     # every round's sum and no join with the vertex list is needed.
     selves = g.vertices.select(F.col("id").alias("src")).distinct().select(
         "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"))
-    shares = _pinned(g.edges.select("src", "dst").join(out, "src")
-                     .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-                     .unionByName(selves), "src")
+    weighted = (g.edges.select("src", "dst").join(out, "src")
+                .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
+                .unionByName(selves))
+    # Hot sources: more out-edges than a quarter of an even partition's share.
+    # There are at most 4 * parts of them, a proven bound, so their ids may be
+    # broadcast. Their edges are salted by destination over `parts` buckets and
+    # their ranks copied to every bucket, so no task carries a hub's edges
+    # alone; other sources keep salt 0.
+    edge_rows = out.agg(F.sum("outdeg")).first()[0] or 0
+    limit = max(1, edge_rows // (4 * parts))
+    hot = _cut(out.where(F.col("outdeg") > limit).select("src", F.lit(True).alias("_hot")))
+    salted = weighted.join(F.broadcast(hot), "src", "left").select(
+        "src", "dst", "w", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(parts)))
+        .otherwise(F.lit(0)).alias("salt"))
+    shares = _pinned(salted, "src", "salt")
     ranks = selves.select("src", F.lit(reset).alias("rank"))
     rounds = 0
 
     def step(r: DataFrame) -> DataFrame:
-        got = (shares.join(r, "src").groupBy(F.col("dst").alias("src"))
+        copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
+            F.array(F.lit(0))).cast("array<bigint>")
+        rs = r.join(F.broadcast(hot), "src", "left").select(
+            "src", "rank", F.explode(copies).alias("salt"))
+        got = (shares.join(rs, ["src", "salt"]).groupBy(F.col("dst").alias("src"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"))
 
