@@ -243,6 +243,28 @@ def monthly_reviewer_activity(reviews: DataFrame) -> DataFrame:
     return monthly.withColumn("running_total", F.sum("reviews").over(w))
 
 
+def business_category_ratings(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per category name: businesses with at least one rated review, rated
+    reviews, and their mean stars. Categories are the ``', '``-separated names
+    of each known business (a name repeated in one list counts once), and each
+    review counts once for every category of its business.
+
+    Stars are summed per business first; only those per-business sums are
+    spread over the (few) categories of each business and summed again, so a
+    popular category or a hot business never moves review rows.
+    """
+    stats = business_star_stats(reviews).where(F.col("rated") > 0).select(
+        "business_id", "total_stars", "rated")
+    cats = _first_per_key(businesses, "business_id", "categories").select(
+        "business_id", F.explode(F.array_distinct(F.filter(
+            F.split(F.col("categories"), ", ", -1), lambda c: c != ""))).alias("category"))
+    return (stats.join(cats, "business_id")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("business_count"),
+                 F.sum("rated").alias("review_count"),
+                 (F.sum("total_stars") / F.sum("rated")).alias("avg_stars")))
+
+
 def cluster_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition on ``key`` and sort within partitions, so that a write
     puts all rows of one key together in one file."""

@@ -112,6 +112,11 @@ def monthly_reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.monthly_reviewer_activity(_r(spark, base_dir))
 
 
+def business_category_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stars, businesses and reviews per business category."""
+    return ops.business_category_ratings(_r(spark, base_dir), _b(spark, base_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over views
 # named after the tables. Tests compare the jobs with these.
 _STARS = r"TRY_CAST(regexp_replace(stars, '^\s+|\s+$', '', 'g') AS DOUBLE)"
@@ -213,3 +218,16 @@ SELECT user_id, month, reviews,
 FROM (SELECT user_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS reviews
       FROM reviews GROUP BY ALL)
 """
+
+BUSINESS_CATEGORY_RATINGS_SQL = f"""
+WITH s AS (SELECT business_id, sum({_STARS}) AS total, count({_STARS}) AS rated FROM reviews
+           WHERE business_id IS NOT NULL GROUP BY business_id HAVING count({_STARS}) > 0),
+     b AS (SELECT DISTINCT business_id,
+                  unnest(list_distinct(list_filter(string_split(categories, ', '),
+                                                   lambda c: c <> ''))) AS category
+           FROM (SELECT DISTINCT business_id, categories FROM businesses
+                 WHERE business_id IS NOT NULL))
+SELECT b.category, count(*) AS business_count, sum(s.rated) AS review_count,
+       sum(s.total) / sum(s.rated) AS avg_stars
+FROM s JOIN b ON s.business_id = b.business_id GROUP BY b.category
+"""

@@ -85,7 +85,7 @@ def test_sunnyvale_matches_ny(spark):
     "most_active_reviewers", "star_totals_in_region", "count_by_address",
     "businesses_matching", "top_zip_codes", "highest_average_ratings",
     "lowest_average_ratings", "rating_summary", "tagged_business_reviews",
-    "review_length_by_stars", "monthly_reviewer_activity"])
+    "review_length_by_stars", "monthly_reviewer_activity", "business_category_ratings"])
 def test_job_matches_reference_sql(spark, sf001, name):
     df = getattr(P, name)(spark, sf001)
     assert check_against_sql(df, sf001, getattr(P, name.upper() + "_SQL")) > 0
@@ -116,3 +116,15 @@ def test_monthly_activity_running_total(spark):
                  for r in R.monthly_reviewer_activity(df).collect())
     assert got == [("u1", "2024-01-01", 2, 2), ("u1", "2024-03-01", 1, 3),
                    ("u2", "2024-02-01", 1, 1)]
+
+
+def test_category_ratings_count_each_category_once(spark):
+    businesses = spark.createDataFrame(
+        [("a", "x", "Food, Bars, Food"), ("a", "x", "Food, Bars, Food"), ("b", "y", None),
+         ("c", "z", "Bars")], BUS)
+    reviews = spark.createDataFrame(
+        [("r1", "u", "a", "4", ""), ("r2", "u", "a", "x", ""), ("r3", "u", "c", "2", ""),
+         ("r4", "u", "b", "5", ""), ("r5", "u", "ghost", "1", "")], REV)
+    got = sorted((r.category, r.business_count, r.review_count, r.avg_stars)
+                 for r in R.business_category_ratings(reviews, businesses).collect())
+    assert got == [("Bars", 2, 2, 3.0), ("Food", 1, 1, 4.0)]
