@@ -288,13 +288,13 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     weighted = (g.edges.select("src", "dst").join(out, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
                 .unionByName(selves))
-    # Hot sources: more out-edges than a quarter of an even partition's share.
-    # There are at most 4 * parts of them, a proven bound, so their ids may be
+    # Hot sources: more out-edges than an even partition's whole share. There
+    # are fewer than `parts` of them, a proven bound, so their ids may be
     # broadcast. Their edges are salted by destination over `parts` buckets and
     # their ranks copied to every bucket, so no task carries a hub's edges
     # alone; other sources keep salt 0.
     edge_rows = out.agg(F.sum("outdeg")).first()[0] or 0
-    limit = max(1, edge_rows // (4 * parts))
+    limit = max(1, edge_rows // parts)
     hot = _cut(out.where(F.col("outdeg") > limit).select("src", F.lit(True).alias("_hot")))
     salted = weighted.join(F.broadcast(hot), "src", "left").select(
         "src", "dst", "w", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(parts)))
