@@ -296,19 +296,29 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     edge_rows = out.agg(F.sum("outdeg")).first()[0] or 0
     limit = max(1, edge_rows // parts)
     hot = _cut(out.where(F.col("outdeg") > limit).select("src", F.lit(True).alias("_hot")))
-    salted = weighted.join(F.broadcast(hot), "src", "left").select(
-        "src", "dst", "w", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(parts)))
-        .otherwise(F.lit(0)).alias("salt"))
-    shares = _pinned(salted, "src", "salt")
+    salting = hot.limit(1).count() > 0
+    if salting:
+        salted = weighted.join(F.broadcast(hot), "src", "left").select(
+            "src", "dst", "w", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(parts)))
+            .otherwise(F.lit(0)).alias("salt"))
+        shares = _pinned(salted, "src", "salt")
+    else:
+        # No hot source: ranks and edges stay co-partitioned on src, so a
+        # round shuffles only the partially aggregated sums.
+        shares = _pinned(weighted, "src")
     ranks = selves.select("src", F.lit(reset).alias("rank"))
     rounds = 0
 
     def step(r: DataFrame) -> DataFrame:
-        copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
-            F.array(F.lit(0))).cast("array<bigint>")
-        rs = r.join(F.broadcast(hot), "src", "left").select(
-            "src", "rank", F.explode(copies).alias("salt"))
-        got = (shares.join(rs, ["src", "salt"]).groupBy(F.col("dst").alias("src"))
+        if salting:
+            copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
+                F.array(F.lit(0))).cast("array<bigint>")
+            rs = r.join(F.broadcast(hot), "src", "left").select(
+                "src", "rank", F.explode(copies).alias("salt"))
+            joined = shares.join(rs, ["src", "salt"])
+        else:
+            joined = shares.join(r, "src")
+        got = (joined.groupBy(F.col("dst").alias("src"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"))
 
