@@ -42,7 +42,7 @@ FOLDS = 5  # fold 0 is held out
 BEGINNINGS = range(3, 9)  # letters
 LEAST_TOXIC = 3  # toxic documents that have an entry, at least
 LEAST_EVIDENCE = 1.5
-MISSPELT_EVIDENCE, MISSPELT_LETTERS = 3.0, 5
+MISSPELT_SHARE, MISSPELT_LETTERS = 0.02, 5  # misspellings are sought of words that so many toxic documents have
 CONTEXT_BYTES = 160
 WHOLE = "$"  # ends an entry that is a whole word
 FEATURES = 6
@@ -122,8 +122,9 @@ class Scorer:
         #: Each entry's evidence, as it is, without one toxic document, and without one other document.
         self.values = {k: (evidence(t, c, model), evidence(t - 1, c, model), evidence(t, max(0, c - 1), model))
                        for k, (t, c) in model.entries.items()}
-        self.trie = Trie([k[:-1] for k, v in self.values.items()
-                          if k[-1] == WHOLE and len(k) > MISSPELT_LETTERS and v[0] >= MISSPELT_EVIDENCE])
+        often = max(LEAST_TOXIC, MISSPELT_SHARE * model.toxic)
+        self.trie = Trie([k[:-1] for k, (toxic, _) in model.entries.items()
+                          if k[-1] == WHOLE and len(k) > MISSPELT_LETTERS and toxic >= often])
 
     def of_word(self, word: str) -> tuple[bool, tuple[float, ...]] | None:
         """Whether ``word`` is misspelt, and its evidence."""
