@@ -56,8 +56,3 @@ def stripped_tokens(c: Column | str) -> Column:
 def lines(c: Column | str) -> Column:
     """Array of the pieces of a text cut at line feeds (empty pieces kept)."""
     return F.split(_col(c), "\n", -1)
-
-
-def lower_all(arr: Column) -> Column:
-    """Lower-case every element of a string array."""
-    return F.transform(arr, lambda t: F.lower(t))

@@ -57,13 +57,6 @@ def assemble(df: DataFrame, columns: Sequence[str], out: str = "features") -> Da
                            handleInvalid="error").transform(df)
 
 
-def vector_columns(df: DataFrame, vec: str, names: Sequence[str]) -> DataFrame:
-    """Replace vector column ``vec`` by one double column per name."""
-    arr = vector_to_array(F.col(vec))
-    return df.select(*[c for c in df.columns if c != vec],
-                     *[arr[i].alias(n) for i, n in enumerate(names)])
-
-
 def decode_labels(df: DataFrame, index_col: str, labels: Sequence[str], out: str) -> DataFrame:
     """Index column back to label text (``IndexToString`` as an expression)."""
     arr = F.array(*[F.lit(x) for x in labels])

@@ -290,17 +290,17 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
                 .unionByName(selves))
     # Hot sources: more out-edges than an even partition's whole share. There
     # are fewer than `parts` of them, a proven bound, so their ids may be
-    # broadcast. Their edges are salted by destination over `parts` buckets and
-    # their ranks copied to every bucket, so no task carries a hub's edges
+    # broadcast. Their edges are salted by destination over as many buckets as
+    # they fill and their ranks copied to each, so no task carries a hub's edges
     # alone; other sources keep salt 0.
     edge_rows = out.agg(F.sum("outdeg")).first()[0] or 0
     limit = max(1, edge_rows // parts)
-    hot = _cut(out.where(F.col("outdeg") > limit).select("src", F.lit(True).alias("_hot")))
+    hot = _cut(out.where(F.col("outdeg") > limit).select(
+        "src", F.ceil(F.col("outdeg") / limit).alias("_salts")))
     salting = hot.limit(1).count() > 0
     if salting:
         salted = weighted.join(F.broadcast(hot), "src", "left").select(
-            "src", "dst", "w", F.when(F.col("_hot"), F.pmod(F.xxhash64("dst"), F.lit(parts)))
-            .otherwise(F.lit(0)).alias("salt"))
+            "src", "dst", "w", F.pmod(F.xxhash64("dst"), F.coalesce("_salts", F.lit(1))).alias("salt"))
         shares = _pinned(salted, "src", "salt")
     else:
         # No hot source: ranks and edges stay co-partitioned on src, so a
@@ -311,24 +311,23 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
 
     def step(r: DataFrame) -> DataFrame:
         if salting:
-            copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(
-                F.array(F.lit(0))).cast("array<bigint>")
+            copies = F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)
             rs = r.join(F.broadcast(hot), "src", "left").select(
                 "src", "rank", F.explode(copies).alias("salt"))
             joined = shares.join(rs, ["src", "salt"])
         else:
             joined = shares.join(r, "src")
+        # A vertex's edge to itself brings its previous rank along.
+        before = F.max(F.when(F.col("src") == F.col("dst"), F.col("rank")))
         got = (joined.groupBy(F.col("dst").alias("src"))
-               .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"))
+               .agg(F.sum(F.col("rank") * F.col("w")).alias("s"), before.alias("prev")))
+        return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"), "prev")
 
     while True:
         for _ in range(rounds_per_cut - 1):
-            ranks = step(ranks)
-        last = step(ranks)
+            ranks = step(ranks).drop("prev")
         rounds += rounds_per_cut
-        # The previous round rides along so the cut state carries the change.
-        state = _cut(last.join(ranks.withColumnRenamed("rank", "prev"), "src"))
+        state = _cut(step(ranks))
         moved = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
         ranks = state.select("src", "rank")
         if moved <= tol or (max_iter is not None and rounds >= max_iter):

@@ -2,8 +2,8 @@
 
 ``list`` is ``stop``, ``positive``, ``negative`` or ``pos``; ``codes`` holds one
 part-of-speech code per character for ``pos`` rows. The lists are dimension
-tables joined to token streams; they are broadcast only after their size has
-been checked (see :func:`bounded_broadcast`), otherwise the join shuffles.
+tables joined to token streams; Spark broadcasts them while they are below its
+size threshold, otherwise the join shuffles.
 """
 
 from __future__ import annotations
@@ -30,16 +30,6 @@ POS_CODES: list[tuple[str, str]] = [
 ]
 POS_CLASSES: list[str] = [name for name, _ in POS_CODES] + ["other"]
 
-# Largest side, in rows, that a lookup join may broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``
-    unchanged so that the join falls back to a shuffle. The check is one count
-    over the (small, already reduced) lookup side."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def stop_words(lexicon: DataFrame) -> DataFrame:
     """``word``: stop entries taken literally (not trimmed, not lower-cased)."""

@@ -8,6 +8,7 @@ without collecting it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -77,21 +78,19 @@ def regression_metrics(pred: DataFrame, label: str = "label",
                         (1 - r2).alias("unexplained_variance"))
 
 
-def clustering_cost(points: DataFrame, centres: DataFrame, features: Sequence[str],
-                    max_centres: int = 10_000) -> DataFrame:
+def clustering_cost(points: DataFrame, centres: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row, ``cost``: the sum over points of the squared Euclidean distance
     to the nearest centre.
 
-    ``centres`` has the same feature columns. The centres (a table bounded by
-    ``max_centres`` rows, checked) are gathered into one array literal, so each
-    point is scored by a JVM expression instead of a cross join.
+    ``centres`` is a fitted model with the same feature columns, so it fits the
+    memory of one machine. It becomes one array literal: each point is scored
+    by an expression whose size doesn't depend on the number of centres.
     """
-    rows = centres.select(*features).limit(max_centres + 1).collect()
-    if len(rows) > max_centres:
-        raise ValueError(f"more than {max_centres} centres")
+    rows = centres.select(*features).collect()
     if not rows:
         raise ValueError("no centres")
-    dists = [sum(((F.col(f) - F.lit(float(r[f]))) ** 2 for f in features), F.lit(0.0))
-             for r in rows]
-    nearest = F.least(*dists) if len(dists) > 1 else dists[0]
+    table = F.from_json(F.lit(json.dumps([[float(r[f]) for f in features] for r in rows])),
+                        "array<array<double>>")
+    nearest = F.array_min(F.transform(table, lambda centre: sum(
+        ((F.col(f) - F.get(centre, F.lit(i))) ** 2 for i, f in enumerate(features)), F.lit(0.0))))
     return points.agg(F.sum(nearest).alias("cost"))

@@ -115,7 +115,10 @@ def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start:
     # Candidates: copies ranked within (group, salt).
     ties = [F.col(c).asc_nulls_first() for c in cols]
     wb = Window.partitionBy(group, "_salt").orderBy(*order, *ties)
-    cand = (counted.withColumn("_before_b", F.sum("_copies").over(
+    # Every row is there at least once, so the first `stop` rows of a bucket suffice.
+    first = counted.withColumn("_rank_b", F.row_number().over(wb)).where(
+        F.col("_rank_b") <= stop).drop("_rank_b")
+    cand = (first.withColumn("_before_b", F.sum("_copies").over(
                 wb.rowsBetween(Window.unboundedPreceding, -1)))
             .where(F.coalesce(F.col("_before_b"), F.lit(0)) < stop))
     wg = Window.partitionBy(group).orderBy(*order, *ties)

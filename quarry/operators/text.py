@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
-from quarry.operators.lexicon import (POS_CLASSES, bounded_broadcast, pos_classes,
+from quarry.operators.lexicon import (POS_CLASSES, pos_classes,
                                       sentiment_words, stop_words)
 from quarry.operators.reviews import business_star_stats
 
@@ -78,7 +78,7 @@ def word_count_without_stopwords(docs: DataFrame, stopwords: DataFrame,
                                  lowercase: bool = True, text: str = "text") -> DataFrame:
     """Boundary-token counts minus tokens equal to a stop entry (``word``)."""
     counts = boundary_word_count(docs, lowercase, text)
-    return counts.join(bounded_broadcast(stopwords.select("word").distinct()), "word",
+    return counts.join(stopwords.select("word").distinct(), "word",
                        "left_anti")
 
 
@@ -93,7 +93,7 @@ def sentiment_word_counts(docs: DataFrame, lexicon_words: DataFrame,
     """Corpus totals of positive and negative hits among lower-cased whitespace
     tokens; ``lexicon_words`` is ``(word, sentiment)`` with one row per word."""
     hits = token_rows(docs, "whitespace", True, text).join(
-        bounded_broadcast(lexicon_words), "word")
+        lexicon_words, "word")
     return hits.groupBy("sentiment").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -101,7 +101,7 @@ def tag_parts_of_speech(docs: DataFrame, classes: DataFrame, text: str = "text")
     """``(word, pos_class)`` for every distinct lower-cased word token; words with
     no lexicon class are ``other``. ``classes`` is ``(word, pos_class)``."""
     words = token_rows(docs, "words", True, text).distinct()
-    return words.join(bounded_broadcast(classes), "word", "left").select(
+    return words.join(classes, "word", "left").select(
         "word", F.coalesce("pos_class", F.lit("other")).alias("pos_class"))
 
 
@@ -117,7 +117,7 @@ def word_length_profile(docs: DataFrame, classes: DataFrame, min_length: int = 5
     toks = token_rows(docs, "boundary", lowercase, text)
     toks = toks.select("word", F.length("word").alias("length")).where(
         F.col("length") >= min_length)
-    tagged = toks.join(bounded_broadcast(classes), "word", "left").select(
+    tagged = toks.join(classes, "word", "left").select(
         "length", (F.col("word") == F.reverse("word")).alias("pal"),
         F.coalesce("pos_class", F.lit("other")).alias("cls"))
     aggs = [F.count(F.lit(1)).alias("occurrences"),
@@ -137,7 +137,7 @@ def business_review_sentiment(reviews: DataFrame, businesses: DataFrame,
     stats = business_star_stats(reviews).select("business_id", "review_count", "avg_stars")
     words = reviews.where(F.col("business_id").isNotNull()).select(
         "business_id", F.explode(T.whitespace_tokens(F.lower("text"))).alias("word"))
-    hits = (words.join(bounded_broadcast(lexicon_words), "word")
+    hits = (words.join(lexicon_words, "word")
             .groupBy("business_id")
             .agg(F.count(F.when(F.col("sentiment") == "positive", 1)).alias("positive_hits"),
                  F.count(F.when(F.col("sentiment") == "negative", 1)).alias("negative_hits")))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import reviews as ops
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_key_value_text
 
@@ -80,7 +80,8 @@ def lowest_average_ratings(spark: SparkSession, base_dir: str, k: int = 10) -> D
 def all_average_ratings(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Every business by mean stars (junk as zero), also written as tab-separated
     text in rank order across part files."""
-    ranked = ops.all_average_ratings(_r(spark, base_dir))
+    checkpoint_root(spark)
+    ranked = ops.all_average_ratings(_r(spark, base_dir)).checkpoint()
     write_key_value_text(ranked, out or scratch_path(spark, "all_average_ratings"),
                          "business_id", ["avg_stars"], sort_within=False)
     return ranked

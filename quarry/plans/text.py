@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import lexicon as lex
 from quarry.operators import text as ops
-from quarry.session import scratch_path
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_key_value_text
 
@@ -23,7 +23,8 @@ def _lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Case-sensitive whitespace-token counts, also written as ``word<TAB>count``
     files sorted by word within each file (the write fails if ``out`` exists)."""
-    counts = ops.word_count(_reviews(spark, base_dir))
+    checkpoint_root(spark)
+    counts = ops.word_count(_reviews(spark, base_dir)).checkpoint()
     write_key_value_text(counts, out or scratch_path(spark, "word_count"), "word",
                          ["occurrences"])
     return counts

@@ -51,10 +51,15 @@ def csv_to_libsvm(spark: SparkSession, src: str, dst: str, label_index: int = 0,
 
     Cells stay as written; the label is ``0`` when numerically zero; the
     other cells are numbered from 1 in file order and omitted when empty or
-    numerically zero. Returns the written lines (``line``)."""
-    raw = spark.read.option("header", str(header).lower()).option("inferSchema", "false").csv(src)
-    cells = F.array(*[F.col(c).cast("string") for c in raw.columns])
-    label = F.get(cells, label_index)
+    numerically zero. Rows may differ in length. With ``label_index=-1`` the
+    rows have no label: each gets ``1`` and all cells are features. Returns
+    the written lines (``line``)."""
+    # No row has more cells than its line has commas, plus one.
+    widest = spark.read.text(src).agg(F.max(F.size(F.split("value", ",", -1)))).first()[0] or 1
+    schema = ", ".join(f"c{i} string" for i in range(widest))
+    raw = spark.read.schema(schema).option("header", str(header).lower()).csv(src)
+    cells = F.array(*[F.col(c) for c in raw.columns])
+    label = F.lit("1") if label_index == -1 else F.get(cells, label_index)
     rest = F.filter(F.transform(cells, lambda c, i: F.struct(c.alias("c"), i.alias("i"))),
                     lambda s: s["i"] != label_index)
     numbered = F.transform(rest, lambda s, j: F.struct(s["c"].alias("c"), (j + 1).alias("n")))

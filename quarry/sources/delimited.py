@@ -22,7 +22,7 @@ def split_fields(line: Column, sep: str = "^", mode: str = "literal") -> Column:
     """
     if mode == "literal":
         quoted = re.escape(sep)
-        trimmed = F.regexp_replace(line, f"(?:{quoted})+$", "")
+        trimmed = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
         return F.split(trimmed, quoted, -1)
     if mode == "any_char":
         pieces = F.split(line, "[" + re.escape(sep) + "]", -1)
@@ -77,11 +77,12 @@ def load_review_dump(spark: SparkSession, src: str | Sequence[str], table_path:
     """
     names = ["review_id", "user_id", "business_id", "stars"]
     parsed = read_delimited(spark, src, names, sep).withColumn(
-        "_ok", field_count_ok(F.col("fields"), len(names)))
+        "_ok", field_count_ok(F.col("fields"), len(names))).persist()  # read once for both outputs
     parsed.where(~F.col("_ok")).select("value").write.mode("errorifexists").text(quarantine_path)
     good = parsed.where(F.col("_ok")).select(
         "review_id", "user_id", "business_id", star_value("stars").alias("stars"))
     good.write.mode("errorifexists").parquet(table_path)
+    parsed.unpersist()
     return spark.read.parquet(table_path)
 
 
@@ -121,7 +122,7 @@ def route_mixed_dump(spark: SparkSession, src: str | Sequence[str], business_pat
     DataFrame with a ``record_type`` column."""
     rec = read_lines(spark, src).select(split_fields(F.col("value"), sep).alias("f"))
     rec = rec.where(field_count_ok(F.col("f"), type_index + 1, at_least=True)).withColumn(
-        "record_type", F.get(F.col("f"), type_index))
+        "record_type", F.get(F.col("f"), type_index)).persist()  # read once for both outputs
     bus = rec.where(F.col("record_type") == "business").select(
         F.get("f", 2).alias("business_id"), F.get("f", 3).alias("full_address"),
         F.get("f", 10).alias("categories"))
@@ -129,6 +130,7 @@ def route_mixed_dump(spark: SparkSession, src: str | Sequence[str], business_pat
         F.get("f", 2).alias("business_id"), F.get("f", 20).alias("text"))
     bus.write.mode("errorifexists").parquet(business_path)
     rev.write.mode("errorifexists").parquet(review_path)
+    rec.unpersist()
     b = spark.read.parquet(business_path).withColumn("record_type", F.lit("business"))
     r = spark.read.parquet(review_path).withColumn("record_type", F.lit("review"))
     return b.unionByName(r, allowMissingColumns=True).select(

@@ -8,13 +8,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _tree_lines(spark: SparkSession, root: str) -> DataFrame:
     return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-            .text(root).select("value", F.col("_metadata.file_path").alias("_path")))
+            .text(root).select("value", _plain_path(F.col("_metadata.file_path")).alias("_path")))
+
+
+def _plain_path(path: Column) -> Column:
+    """A file path as it is on disk; the metadata column has it URL-encoded, but for ``+``."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def scan_by_path_regex(spark: SparkSession, root: str, regex: str,
@@ -26,7 +31,7 @@ def scan_by_path_regex(spark: SparkSession, root: str, regex: str,
     return lines.where(match if include else ~match).select("value")
 
 
-def path_date(path_col) -> F.Column:
+def path_date(path_col) -> Column:
     """The real calendar date of the last ``/yyyy/MM/dd`` in a path, else null."""
     text = F.regexp_extract(path_col, r".*/(\d{4}/\d{2}/\d{2})(?:/|$)", 1)
     return F.try_to_date(F.when(text != "", text), "yyyy/MM/dd")

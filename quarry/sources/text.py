@@ -33,10 +33,3 @@ def write_key_value_text(df: DataFrame, path: str, key: str, values: Sequence[st
     if sort_within:
         out = out.sortWithinPartitions("_k")
     out.select("value").write.mode(mode).text(path)
-
-
-def write_lines(df: DataFrame, path: str, column: str = "value",
-                compression: str = "none", mode: str = "errorifexists") -> None:
-    """Write one string column as text lines with the given codec."""
-    df.select(F.col(column).alias("value")).write.mode(mode).option(
-        "compression", compression).text(path)

@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 
 from quarry.operators.posts import annotate_posts, keyword_mentions
 
+# JSON times keep their microseconds; Spark's default writes milliseconds.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +51,8 @@ def _publish_once(batch: DataFrame, root: str, batch_id: int, fmt: str) -> None:
     if fs.exists(final):
         return
     staging = f"{root}/_staging/batch={batch_id}-{uuid.uuid4().hex}"
-    batch.write.format(fmt).save(staging)
+    options = JSON_TIMES if fmt == "json" else {}
+    batch.write.format(fmt).options(**options).save(staging)
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
         raise RuntimeError(f"could not publish batch {batch_id} under {root}")
 
@@ -72,7 +76,7 @@ def land_stream(stream: DataFrame, out_dir: str, checkpoint: str, interval: str
 
 def read_landed(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
     """The landed feed as one table (the batch folder column dropped)."""
-    return spark.read.schema(schema).json(out_dir).drop("batch")
+    return spark.read.schema(schema).options(**JSON_TIMES).json(out_dir).drop("batch")
 
 
 def keyword_window_counts(stream: DataFrame, keywords: list[str], out_dir: str,
