@@ -88,10 +88,10 @@ def read_page(page: str) -> tuple[list[str], bool]:
         if not tag:
             continue
         if skipped:
-            if tag == skipped and not m[4].endswith("/"):
-                depth += -1 if m[2] else 1
-            elif skipped == "p" and tag not in INLINE:
+            if skipped == "p" and tag not in INLINE:
                 depth = 0  # a paragraph ends where the next block starts
+            elif tag == skipped and not m[4].endswith("/"):
+                depth += -1 if m[2] else 1
             elif tag in ("article", "main") and not m[2] and not main_seen:
                 depth = 0  # what was left open before the article ends there
             if depth > 0:
