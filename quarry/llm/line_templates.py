@@ -6,11 +6,12 @@ tokens and its ``LEADING`` first tokens, with tokens that hold a digit counted
 as variable. Within a leaf that many documents reach, a token stays in the
 template if enough lines have it at that place; the others are variable too.
 
-A template recurs if documents of at least ``MIN_KINDS`` kinds have it. The kind
-of a document is the smallest hash among its lines, which copies of one
-document nearly always share; so a text that was copied often, whole or
-slightly changed, isn't taken for boilerplate. Templates that are mostly
-variable don't count, nor do lines of fewer than ``MIN_TOKENS`` tokens.
+A template recurs if documents of at least ``MIN_KINDS`` kinds have it. A kind is
+the smallest hash among a document's other lines, or the largest, whichever
+tells more documents apart. Copies of one document nearly always share both, so
+a text that was copied often, whole or slightly changed, isn't taken for
+boilerplate. Templates that are mostly variable don't count, nor do lines of
+fewer than ``MIN_TOKENS`` tokens.
 
 A document without recurring lines keeps its text as it is; null stays null,
 and a text of recurring lines alone becomes empty. Rows that share id and text
@@ -36,33 +37,38 @@ def generalised(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(token)
 
 
+def kinds(rows: DataFrame, by: str) -> DataFrame:
+    """How many kinds of documents each value of ``by`` has, and its lines ``n``."""
+    return rows.groupBy(by).agg(F.count_distinct("low").alias("low"), F.count_distinct("high").alias("high"),
+                                F.count(F.lit(1)).alias("n")).select(by, F.greatest("low", "high").alias("kinds"), "n")
+
+
 def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> DataFrame:
     """``key`` of each document with recurring lines, and ``recurring``, the hashes of those lines."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-templates")
-    lines = F.split(text, "\n")
-    rows = docs.select(key, F.array_min(F.transform(lines, lambda x: F.xxhash64(x))).alias("kind"),
-                       F.explode(F.array_distinct(lines)).alias("line"))
-    rows = rows.withColumn("tokens", F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")).where(
+    rows = docs.select(key, F.array_distinct(F.split(text, "\n")).alias("lines")).withColumn(
+        "hashes", F.array_sort(F.transform("lines", lambda x: F.xxhash64(x))))
+    ends = [F.try_element_at("hashes", F.lit(i)).alias(name) for i, name in ((1, "a"), (2, "b"), (-2, "y"), (-1, "z"))]
+    rows = rows.select(key, *ends, F.explode("lines").alias("text")).withColumn("line", F.xxhash64("text"))
+    rows = rows.withColumn("tokens", F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")).where(
         F.size("tokens") >= MIN_TOKENS)
+    other = lambda end, inner: F.when(F.col("line") == F.col(end), F.col(inner)).otherwise(F.col(end))
     leading = [generalised(F.get("tokens", F.lit(i))) for i in range(LEADING)]
-    rows = rows.select(key, "kind", F.xxhash64("line").alias("line"), "tokens",
+    rows = rows.select(key, other("a", "b").alias("low"), other("z", "y").alias("high"), "line", "tokens",
                        F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
-    shared = rows.select("leaf", "kind").distinct().groupBy("leaf").count().where(F.col("count") >= min_kinds)
+    shared = kinds(rows, "leaf").where(F.col("kinds") >= min_kinds)
     rows.join(shared.select("leaf"), "leaf").write.parquet(path)
     rows = spark.read.parquet(path)
 
-    place = F.xxhash64("place", "token")
     constant = rows.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy(
         "leaf", "place", "token").count().where(F.col("count") >= min_kinds).groupBy("leaf").agg(
-        F.collect_set(place).alias("constant"))
+        F.collect_set(F.xxhash64("place", "token")).alias("constant"))
     fields = F.transform("tokens", lambda t, i: F.when(F.array_contains("constant", F.xxhash64(i, t)), generalised(t))
                          .otherwise(F.lit(VARIABLE)))
     fixed = F.size(F.filter("template", lambda t: t != VARIABLE)) >= CONSTANT_SHARE * F.size("template")
     parsed = rows.join(constant, "leaf").withColumn("template", fields).where(fixed).select(
-        key, "kind", "line", F.xxhash64("leaf", "template").alias("template"))
-    # Counted by kind first, so that a template of very many documents is summed in parts.
-    by_kind = parsed.groupBy("template", "kind").agg(F.count(F.lit(1)).alias("n"))
-    recurring = by_kind.groupBy("template").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("n")).where(
+        key, "low", "high", "line", F.xxhash64("leaf", "template").alias("template"))
+    recurring = kinds(parsed, "template").where(
         (F.col("kinds") >= min_kinds) & (F.col("kinds") >= KIND_SHARE * F.col("n"))).select("template")
     return parsed.join(recurring, "template").groupBy(key).agg(F.collect_set("line").alias("recurring"))
 
