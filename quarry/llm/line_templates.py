@@ -56,7 +56,8 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
     leading = [generalised(F.get("tokens", F.lit(i))) for i in range(LEADING)]
     rows = rows.select(key, other("a", "b").alias("low"), other("z", "y").alias("high"), "line", "tokens",
                        F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
-    shared = kinds(rows, "leaf").where(F.col("kinds") >= min_kinds)
+    # Fewer lines than kinds asked for can't do; the kinds themselves are counted for the templates.
+    shared = rows.groupBy("leaf").count().where(F.col("count") >= min_kinds)
     rows.join(shared.select("leaf"), "leaf").write.parquet(path)
     rows = spark.read.parquet(path)
 
