@@ -37,6 +37,17 @@ def generalised(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), F.lit(VARIABLE)).otherwise(token)
 
 
+def single_spaced(line: Column) -> Column:
+    """``line`` with one space for each run of white space, none at its ends."""
+    for blank in "\t\r\x0b\x0c":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.trim(F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " ")).otherwise(line))
+
+
+def occurrences(text: Column, char: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
+
+
 def kinds(rows: DataFrame, by: str) -> DataFrame:
     """How many kinds of documents each value of ``by`` has, and its lines ``n``."""
     return rows.groupBy(by).agg(F.count_distinct("low").alias("low"), F.count_distinct("high").alias("high"),
@@ -49,16 +60,18 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
     rows = docs.select(key, F.array_distinct(F.split(text, "\n")).alias("lines")).withColumn(
         "hashes", F.array_sort(F.transform("lines", lambda x: F.xxhash64(x))))
     ends = [F.try_element_at("hashes", F.lit(i)).alias(name) for i, name in ((1, "a"), (2, "b"), (-2, "y"), (-1, "z"))]
-    rows = rows.select(key, *ends, F.explode("lines").alias("text")).withColumn("line", F.xxhash64("text"))
-    rows = rows.withColumn("tokens", F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")).where(
-        F.size("tokens") >= MIN_TOKENS)
+    rows = rows.select(key, *ends, F.explode("lines").alias("text")).select(
+        "*", F.xxhash64("text").alias("line"), single_spaced(F.col("text")).alias("words"))
+    size, start = occurrences(F.col("words"), " ") + 1, F.split(F.substring_index("words", " ", LEADING), " ")
     other = lambda end, inner: F.when(F.col("line") == F.col(end), F.col(inner)).otherwise(F.col(end))
-    leading = [generalised(F.get("tokens", F.lit(i))) for i in range(LEADING)]
-    rows = rows.select(key, other("a", "b").alias("low"), other("z", "y").alias("high"), "line", "tokens",
-                       F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
-    # Fewer lines than kinds asked for can't do; the kinds themselves are counted for the templates.
-    shared = rows.groupBy("leaf").count().where(F.col("count") >= min_kinds)
-    rows.join(shared.select("leaf"), "leaf").write.parquet(path)
+    rows = rows.select(key, other("a", "b").alias("low"), other("z", "y").alias("high"), "line", "words", size.alias("size"),
+                       F.xxhash64(size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
+    # Fewer lines than kinds asked for can't do; the kinds themselves are counted for the templates. All lines of a
+    # leaf have one size, so short ones go here too: a filter on the lines would compute their words once more.
+    shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).where(
+        (F.col("n") >= min_kinds) & (F.col("size") >= MIN_TOKENS))
+    rows = rows.drop("size")
+    rows.join(shared.select("leaf"), "leaf").withColumn("tokens", F.split("words", " ")).drop("words").write.parquet(path)
     rows = spark.read.parquet(path)
 
     constant = rows.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy(
@@ -87,8 +100,9 @@ def drop_recurring_lines(docs: DataFrame, *, text: str = "text", min_kinds: int
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("recurring", F.xxhash64(x)))
     out = keyed.join(found, key, "left").withColumn("kept_lines", F.when(F.col("recurring").isNotNull(), kept))
-    added = [F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-             F.coalesce(F.size(lines) - F.size("kept_lines"), F.lit(0)).cast("long").alias("n_dropped")] if counts else []
+    n_lines = occurrences(F.col(text), "\n") + 1
+    added = [F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
+             F.coalesce(n_lines - F.size("kept_lines"), F.lit(0)).cast("long").alias("n_dropped")] if counts else []
     return out.select(*(F.coalesce(F.array_join("kept_lines", "\n"), F.col(text)).alias(text) if c == text
                         else F.col(f"`{c}`") for c in names), *added)
 
