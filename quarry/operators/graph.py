@@ -208,13 +208,14 @@ def strongly_connected_components(g: Graph) -> DataFrame:
     with each vertex along edge direction; run to convergence.
 
     Each round: (1) trim vertices with no incoming or no outgoing edge inside
-    the remaining graph, each its own component; (2) forward colouring, the
+    the remaining graph, each its own component, until every vertex left has
+    both (a graph without cycles ends here); (2) forward colouring, the
     smallest id that reaches each vertex; (3) backward search from each
     colour's root inside its colour class; the vertices found form the root's
     component and leave the graph, as do edges between colour classes.
     """
     active = _cut(g.vertices.select("id").distinct())
-    edges = _cut(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    edges = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     done = None
 
     def finish(part: DataFrame) -> None:
@@ -225,15 +226,20 @@ def strongly_connected_components(g: Graph) -> DataFrame:
         return (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
                 .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
 
+    edges = _cut(among(edges, active))
     while True:
         # (1) trimming: a vertex with no incoming or no outgoing edge left is
         # its own component.
-        keep = _cut(active.join(edges.select(F.col("dst").alias("id")), "id", "left_semi")
-                    .join(edges.select(F.col("src").alias("id")), "id", "left_semi"))
+        keep, before, left = active, None, active.count()
+        while left and left != before:
+            keep = _cut(keep.join(edges.select(F.col("dst").alias("id")), "id", "left_semi")
+                        .join(edges.select(F.col("src").alias("id")), "id", "left_semi"))
+            before, left = left, keep.count()
+            if left != before:
+                edges = _cut(among(edges, keep))
         finish(active.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
-        if keep.limit(1).count() == 0:
+        if not left:
             break
-        edges = _cut(among(edges, keep))
         # (2) forward colouring: the smallest id reaching each vertex.
         colour = _propagate_min(keep.select("id", F.col("id").alias("label")), edges)
         colour = colour.withColumnRenamed("label", "colour")
@@ -258,10 +264,12 @@ def strongly_connected_components(g: Graph) -> DataFrame:
 
 
 def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
-             max_iter: int | None = None, rounds_per_cut: int = 8) -> DataFrame:
+             max_iter: int | None = None, rounds_per_cut: int = 8,
+             normalize: bool = False) -> DataFrame:
     """``(id, rank)``: unnormalised PageRank, the fixed point of
     ``r(v) = reset + (1 - reset) * sum(r(u) / outdeg(u))`` over edge rows
     ``u -> v`` (repeats counted, loops included, rank of sinks lost).
+    ``normalize`` scales the ranks to sum to the number of vertices.
 
     Jacobi rounds from ``r = reset``, checked every ``rounds_per_cut`` rounds,
     until the last round moved no rank by more than ``tol`` (so it may run a
@@ -332,7 +340,11 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
         ranks = state.select("src", "rank")
         if moved <= tol or (max_iter is not None and rounds >= max_iter):
             shares.unpersist()
-            return ranks.select(F.col("src").alias("id"), "rank")
+            scale = F.lit(1.0)
+            if normalize:
+                mean = ranks.agg(F.avg("rank")).first()[0]
+                scale = F.lit(1.0 / mean if mean else 1.0)
+            return ranks.select(F.col("src").alias("id"), (F.col("rank") * scale).alias("rank"))
 
 
 def top_k(df: DataFrame, measure: str, k: int, key: str = "id") -> DataFrame:

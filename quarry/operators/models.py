@@ -98,7 +98,8 @@ def naive_bayes(df: DataFrame, features: Sequence[str], labels: Sequence[str], *
 def tree_rules(spark: SparkSession, tree_model, feature_names: Sequence[str],
                labels: Sequence[str] | None = None, path: str | None = None) -> DataFrame:
     """One row per node of a fitted decision tree: id, kind, prediction, impurity,
-    gain, children and split (feature, threshold or left categories).
+    gain, children and split (feature, threshold or left categories). The nodes
+    of a forest carry the number of their tree, ``tree_id``, in front.
 
     The model is saved to a new folder below the checkpoint root and its node
     table is read back, so the nodes come out as a DataFrame without walking
@@ -106,7 +107,9 @@ def tree_rules(spark: SparkSession, tree_model, feature_names: Sequence[str],
     """
     where = path or scratch_path(spark, "tree")
     tree_model.write().save(where)
-    nodes = spark.read.parquet(f"{where}/data")
+    nodes, tree = spark.read.parquet(f"{where}/data"), []
+    if "treeID" in nodes.columns:
+        nodes, tree = nodes.select(F.col("treeID").alias("tree_id"), "nodeData.*"), ["tree_id"]
     names = F.array(*[F.lit(n) for n in feature_names])
     split = F.col("split")
     is_leaf = F.col("leftChild") < 0
@@ -114,7 +117,7 @@ def tree_rules(spark: SparkSession, tree_model, feature_names: Sequence[str],
     if labels:
         pred = F.element_at(F.array(*[F.lit(x) for x in labels]), pred.cast("int") + 1)
     return nodes.select(
-        F.col("id").alias("node_id"),
+        *tree, F.col("id").alias("node_id"),
         F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
         pred.cast("string").alias("prediction"),
         F.col("impurity"),
@@ -126,7 +129,7 @@ def tree_rules(spark: SparkSession, tree_model, feature_names: Sequence[str],
                split.leftCategoriesOrThreshold[0]).alias("threshold"),
         F.when(~is_leaf & (split.numCategories >= 0),
                split.leftCategoriesOrThreshold).alias("left_categories"),
-    ).orderBy("node_id")
+    ).orderBy(*tree, "node_id")
 
 
 def pca_project(df: DataFrame, features: Sequence[str], k: int = 4, fit_on: DataFrame | None = None,

@@ -38,6 +38,13 @@ def test_strong_components(small):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
+def test_path_needs_no_colouring(spark, monkeypatch):
+    monkeypatch.setattr(G, "_propagate_min", None)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 8)], "src bigint, dst bigint")
+    got = {r.id: r.component for r in G.strongly_connected_components(G.build_graph(edges)).collect()}
+    assert got == {i: i for i in range(1, 9)}
+
+
 def test_triangles(small):
     got = {r.id: r.triangles for r in G.triangle_counts(small).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0, 6: 0}
@@ -50,6 +57,13 @@ def test_pagerank_fixed_point(small):
         assert abs(got[k] - v) < 1e-3
 
 
+def test_normalised_pagerank_sums_to_vertex_count(small):
+    plain = {r.id: r.rank for r in G.pagerank(small).collect()}
+    scaled = {r.id: r.rank for r in G.pagerank(small, normalize=True).collect()}
+    assert abs(sum(scaled.values()) - 6) < 1e-9
+    assert all(abs(scaled[k] / plain[k] - scaled[1] / plain[1]) < 1e-9 for k in plain)
+
+
 def test_max_degree_ties_to_smallest_id(small):
     got = {r.direction: (r.id, r.degree) for r in G.max_degree(small.edges).collect()}
     assert got == {"in": (1, 1), "out": (3, 2)}
