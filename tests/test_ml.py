@@ -188,6 +188,26 @@ def test_tree_predictions_and_rules(spark, sf001):
     assert (rules.kind == "leaf").sum() == (rules.kind == "split").sum() + 1
 
 
+@pytest.mark.parametrize("name, weights", [("car_random_forest", (0.7, 0.3)), ("car_pca_decision_tree", (0.8, 0.2)),
+                                           ("car_pca_random_forest", (0.8, 0.2))])
+def test_each_test_row_is_predicted_once(spark, sf001, name, weights):
+    preds = getattr(P, name)(spark, sf001).toPandas()
+    cars = P.encode_car_features(spark, sf001)
+    held_out = S.hash_split(cars, ["eval_id"], weights, P.SPLIT_SEED).where("part = 'test'").toPandas()
+    assert sorted(preds.eval_id) == sorted(held_out.eval_id)
+    assert set(preds.predicted_class) <= {"unacc", "acc", "good", "vgood"}
+
+
+def test_forest_rules_hold_whole_trees(spark, sf001):
+    cars, labels = P.encoded_cars(spark, sf001)
+    run = M.classify(cars, P.CAR_FEATURES, labels, model="forest", num_trees=3)
+    rules = M.tree_rules(spark, run.model.stages[-1], P.CAR_FEATURES, labels).toPandas()
+    assert sorted(set(rules.tree_id)) == [0, 1, 2]
+    for _, tree in rules.groupby("tree_id"):
+        assert (tree.kind == "leaf").sum() == (tree.kind == "split").sum() + 1
+        assert sorted(tree.node_id) == list(range(len(tree)))
+
+
 def test_als_drops_cold_start(spark, sf001):
     run = M.als_predict(spark.read.parquet(f"{sf001}/ratings.parquet"))
     pdf = run.predictions.toPandas()
