@@ -6,10 +6,9 @@ tokens and its ``LEADING`` first tokens, with tokens that hold a digit counted
 as variable. Within a leaf that many documents reach, a token stays in the
 template if enough lines have it at that place; the others are variable too.
 
-A template recurs if documents of at least ``MIN_KINDS`` kinds have it. A kind is
-the smallest hash among a document's other lines, or the largest, whichever
-tells more documents apart. Copies of one document nearly always share both, so
-a text that was copied often, whole or slightly changed, isn't taken for
+A template recurs if at least ``MIN_KINDS`` unlike documents have it, however
+many lines each of them has of it. Copies of one document, whole or slightly
+changed, count as one, so a text that was copied often isn't taken for
 boilerplate. Templates that are mostly variable don't count, nor do lines of
 fewer than ``MIN_TOKENS`` tokens.
 
@@ -23,12 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.copies import copy_groups
 from quarry.session import scratch_path
 
 LEADING = 3
 MIN_TOKENS = 4
 MIN_KINDS = 10
-KIND_SHARE = 0.5  # of the documents that have a template; copies have fewer kinds
 CONSTANT_SHARE = 0.6  # of a template's tokens
 VARIABLE = "<*>"
 
@@ -48,25 +47,15 @@ def occurrences(text: Column, char: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
 
 
-def kinds(rows: DataFrame, by: str) -> DataFrame:
-    """How many kinds of documents each value of ``by`` has, and its lines ``n``."""
-    return rows.groupBy(by).agg(F.count_distinct("low").alias("low"), F.count_distinct("high").alias("high"),
-                                F.count(F.lit(1)).alias("n")).select(by, F.greatest("low", "high").alias("kinds"), "n")
-
-
 def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> DataFrame:
     """``key`` of each document with recurring lines, and ``recurring``, the hashes of those lines."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "line-templates")
-    rows = docs.select(key, F.array_distinct(F.split(text, "\n")).alias("lines")).withColumn(
-        "hashes", F.array_sort(F.transform("lines", lambda x: F.xxhash64(x))))
-    ends = [F.try_element_at("hashes", F.lit(i)).alias(name) for i, name in ((1, "a"), (2, "b"), (-2, "y"), (-1, "z"))]
-    rows = rows.select(key, *ends, F.explode("lines").alias("text")).select(
-        "*", F.xxhash64("text").alias("line"), single_spaced(F.col("text")).alias("words"))
+    rows = docs.select(key, F.explode(F.array_distinct(F.split(text, "\n"))).alias("text")).select(
+        key, F.xxhash64("text").alias("line"), single_spaced(F.col("text")).alias("words"))
     size, start = occurrences(F.col("words"), " ") + 1, F.split(F.substring_index("words", " ", LEADING), " ")
-    other = lambda end, inner: F.when(F.col("line") == F.col(end), F.col(inner)).otherwise(F.col(end))
-    rows = rows.select(key, other("a", "b").alias("low"), other("z", "y").alias("high"), "line", "words", size.alias("size"),
+    rows = rows.select(key, "line", "words", size.alias("size"),
                        F.xxhash64(size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
-    # Fewer lines than kinds asked for can't do; the kinds themselves are counted for the templates. All lines of a
+    # Fewer lines than documents asked for can't do; the documents are counted for the templates. All lines of a
     # leaf have one size, so short ones go here too: a filter on the lines would compute their words once more.
     shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).where(
         (F.col("n") >= min_kinds) & (F.col("size") >= MIN_TOKENS))
@@ -81,9 +70,10 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
                          .otherwise(F.lit(VARIABLE)))
     fixed = F.size(F.filter("template", lambda t: t != VARIABLE)) >= CONSTANT_SHARE * F.size("template")
     parsed = rows.join(constant, "leaf").withColumn("template", fields).where(fixed).select(
-        key, "low", "high", "line", F.xxhash64("leaf", "template").alias("template"))
-    recurring = kinds(parsed, "template").where(
-        (F.col("kinds") >= min_kinds) & (F.col("kinds") >= KIND_SHARE * F.col("n"))).select("template")
+        key, "line", F.xxhash64("leaf", "template").alias("template"))
+    unlike = F.count_distinct(F.coalesce("original", key))
+    recurring = parsed.join(copy_groups(docs, key, text), key, "left").groupBy("template").agg(unlike.alias("n")).where(
+        F.col("n") >= min_kinds).select("template")
     return parsed.join(recurring, "template").groupBy(key).agg(F.collect_set("line").alias("recurring"))
 
 

@@ -55,6 +55,22 @@ def test_boilerplate_goes_and_copies_stay(spark, odd_docs):
     assert line_templates.drop_recurring_lines(odd_docs.limit(0)).isEmpty()
 
 
+def test_boilerplate_is_counted_in_unlike_documents(spark, chance):
+    words = lambda n: " ".join(f"w{chance.randint(0, 10**9)}" for _ in range(n))
+    licence, menu = "You may copy this text under the licence below", [f"Menu entry {c} of our shop" for c in "abcdef"]
+    often = [f"Read more about {c} in our archive" for c in "abcdefgh"]
+    copied = [words(12) for _ in range(10)]
+    docs = [f"{words(20)}\n{licence}" for _ in range(40)]
+    docs += ["\n".join([*menu, words(6)]) for _ in range(60)]
+    docs += ["\n".join([words(20), *often]) for _ in range(40)]
+    for i in range(300):
+        docs.append("\n".join([*copied[:i % 10], f"{copied[i % 10]} edit{i}", *copied[i % 10 + 1:], licence]))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id int, text string"))
+    kept = {r.doc_id: r.text.split("\n") for r in found.collect()}
+    shared = {licence, *menu, *often}
+    assert all(kept[i] == [x for x in text.split("\n") if x not in shared] for i, text in enumerate(docs))
+
+
 def test_one_edit_finds_an_entry():
     trie = toxicity.Trie(["idiot", "pathetic"])
     near = {w: trie.near(w) for w in ("idi0t", "idot", "idioot", "xidiot", "idio", "iidot", "ptahetic", "idiotic")}
