@@ -3,13 +3,17 @@
 Navigation bars, licence lines and similar boilerplate differ only in a few
 fields. The tree has a fixed depth: a line's leaf is given by its number of
 tokens and its ``LEADING`` first tokens, with tokens that hold a digit counted
-as variable. Within a leaf that many documents reach, a token stays in the
-template if enough lines have it at that place; the others are variable too.
+as variable. A leaf that many documents reach gives each line two templates. In
+one, a token stays if ``MIN_KINDS`` lines have it at that place, which tells apart
+the templates of a mixed leaf. In the other, it stays if ``LEAF_SHARE`` of the
+leaf's lines have it there, so that common values of a field stay variable
+however large the leaf is. All other tokens are variable too.
 
 A template recurs if at least ``MIN_KINDS`` unlike documents have it, however
 many lines each of them has of it. Copies of one document, whole or slightly
 changed, count as one, so a text that was copied often isn't taken for
-boilerplate. Templates that are mostly variable don't count, nor do lines of
+boilerplate. Templates that are mostly variable don't count (in the second one the
+leading tokens, which all lines of the leaf share, don't speak for it), nor do lines of
 fewer than ``MIN_TOKENS`` tokens.
 
 A document without recurring lines keeps its text as it is; null stays null,
@@ -28,6 +32,7 @@ from quarry.session import scratch_path
 LEADING = 3
 MIN_TOKENS = 4
 MIN_KINDS = 10
+LEAF_SHARE = 0.25
 CONSTANT_SHARE = 0.6  # of a template's tokens
 VARIABLE = "<*>"
 
@@ -60,17 +65,25 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
     shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).where(
         (F.col("n") >= min_kinds) & (F.col("size") >= MIN_TOKENS))
     rows = rows.drop("size")
-    rows.join(shared.select("leaf"), "leaf").withColumn("tokens", F.split("words", " ")).drop("words").write.parquet(path)
+    rows.join(shared.select("leaf", "n"), "leaf").withColumn("tokens", F.split("words", " ")).drop("words").write.parquet(path)
     rows = spark.read.parquet(path)
 
-    constant = rows.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy(
-        "leaf", "place", "token").count().where(F.col("count") >= min_kinds).groupBy("leaf").agg(
-        F.collect_set(F.xxhash64("place", "token")).alias("constant"))
-    fields = F.transform("tokens", lambda t, i: F.when(F.array_contains("constant", F.xxhash64(i, t)), generalised(t))
-                         .otherwise(F.lit(VARIABLE)))
-    fixed = F.size(F.filter("template", lambda t: t != VARIABLE)) >= CONSTANT_SHARE * F.size("template")
-    parsed = rows.join(constant, "leaf").withColumn("template", fields).where(fixed).select(
-        key, "line", F.xxhash64("leaf", "template").alias("template"))
+    at_place = F.xxhash64("place", "token")
+    constant = rows.select("leaf", "n", F.posexplode("tokens").alias("place", "token")).groupBy(
+        "leaf", "n", "place", "token").count().where(F.col("count") >= min_kinds).groupBy("leaf").agg(
+        F.collect_set(at_place).alias("frequent"),
+        F.collect_set(F.when(F.col("count") >= LEAF_SHARE * F.col("n"), at_place)).alias("usual"))
+
+    def template(constant: str, first: int) -> Column:
+        """The line's template, or null if it is mostly variable from its token ``first`` on."""
+        fields = F.transform("tokens", lambda t, i: F.when(F.array_contains(constant, F.xxhash64(i, t)), generalised(t))
+                             .otherwise(F.lit(VARIABLE)))
+        known = F.filter(fields, lambda t, i: (i >= first) & (t != VARIABLE))
+        return F.when(F.size(known) >= CONSTANT_SHARE * (F.size("tokens") - first), F.xxhash64("leaf", fields))
+
+    templates = F.array_distinct(F.array(template("frequent", 0), template("usual", LEADING)))
+    parsed = rows.join(constant, "leaf").select(key, "line", F.explode(templates).alias("template")).where(
+        "template is not null")
     unlike = F.count_distinct(F.coalesce("original", key))
     recurring = parsed.join(copy_groups(docs, key, text), key, "left").groupBy("template").agg(unlike.alias("n")).where(
         F.col("n") >= min_kinds).select("template")

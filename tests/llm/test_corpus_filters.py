@@ -71,6 +71,14 @@ def test_boilerplate_is_counted_in_unlike_documents(spark, chance):
     assert all(kept[i] == [x for x in text.split("\n") if x not in shared] for i, text in enumerate(docs))
 
 
+def test_common_field_values_stay_variable(spark, chance):
+    names = [f"name{chr(97 + i // 10)}{chr(97 + i % 10)}" for i in range(100)]
+    filed = lambda: f"Article filed under {chance.choice(names)} by {chance.choice(names)} with all comments closed"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    docs = spark.createDataFrame([(i, f"{own(i)}\n{filed()}") for i in range(3000)], "doc_id int, text string")
+    assert all(r.text == own(r.doc_id) for r in line_templates.drop_recurring_lines(docs).collect())
+
+
 def test_one_edit_finds_an_entry():
     trie = toxicity.Trie(["idiot", "pathetic"])
     near = {w: trie.near(w) for w in ("idi0t", "idot", "idioot", "xidiot", "idio", "iidot", "ptahetic", "idiotic")}
