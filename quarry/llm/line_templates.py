@@ -13,8 +13,9 @@ A template recurs if at least ``MIN_KINDS`` unlike documents have it, however
 many lines each of them has of it. Copies of one document, whole or slightly
 changed, count as one, so a text that was copied often isn't taken for
 boilerplate. Templates that are mostly variable don't count (in the second one the
-leading tokens, which all lines of the leaf share, don't speak for it), nor do lines of
-fewer than ``MIN_TOKENS`` tokens.
+leading tokens, which all lines of the leaf share, don't speak for it). Such lines,
+and those of at most ``LEADING`` tokens, recur if the whole line does. Blank lines
+stay.
 
 A document without recurring lines keeps its text as it is; null stays null,
 and a text of recurring lines alone becomes empty. Rows that share id and text
@@ -30,7 +31,6 @@ from quarry.llm.copies import copy_groups
 from quarry.session import scratch_path
 
 LEADING = 3
-MIN_TOKENS = 4
 MIN_KINDS = 10
 LEAF_SHARE = 0.25
 CONSTANT_SHARE = 0.6  # of a template's tokens
@@ -58,14 +58,11 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
     rows = docs.select(key, F.explode(F.array_distinct(F.split(text, "\n"))).alias("text")).select(
         key, F.xxhash64("text").alias("line"), single_spaced(F.col("text")).alias("words"))
     size, start = occurrences(F.col("words"), " ") + 1, F.split(F.substring_index("words", " ", LEADING), " ")
-    rows = rows.select(key, "line", "words", size.alias("size"),
+    rows = rows.select(key, "line", "words",
                        F.xxhash64(size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
-    # Fewer lines than documents asked for can't do; the documents are counted for the templates. All lines of a
-    # leaf have one size, so short ones go here too: a filter on the lines would compute their words once more.
-    shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size")).where(
-        (F.col("n") >= min_kinds) & (F.col("size") >= MIN_TOKENS))
-    rows = rows.drop("size")
-    rows.join(shared.select("leaf", "n"), "leaf").withColumn("tokens", F.split("words", " ")).drop("words").write.parquet(path)
+    # Fewer lines than documents asked for can't do; the documents are counted for the templates.
+    shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_kinds)
+    rows.join(shared, "leaf").withColumn("tokens", F.split("words", " ")).drop("words").write.parquet(path)
     rows = spark.read.parquet(path)
 
     at_place = F.xxhash64("place", "token")
@@ -75,13 +72,15 @@ def recurring_lines(docs: DataFrame, key: str, text: str, min_kinds: int) -> Dat
         F.collect_set(F.when(F.col("count") >= LEAF_SHARE * F.col("n"), at_place)).alias("usual"))
 
     def template(constant: str, first: int) -> Column:
-        """The line's template, or null if it is mostly variable from its token ``first`` on."""
+        """The line's template, or null if it is short or mostly variable from its token ``first`` on."""
         fields = F.transform("tokens", lambda t, i: F.when(F.array_contains(constant, F.xxhash64(i, t)), generalised(t))
                              .otherwise(F.lit(VARIABLE)))
         known = F.filter(fields, lambda t, i: (i >= first) & (t != VARIABLE))
-        return F.when(F.size(known) >= CONSTANT_SHARE * (F.size("tokens") - first), F.xxhash64("leaf", fields))
+        fixed = F.size(known) >= CONSTANT_SHARE * (F.size("tokens") - first)
+        return F.when((F.size("tokens") > LEADING) & fixed, F.xxhash64("leaf", fields))
 
-    templates = F.array_distinct(F.array(template("frequent", 0), template("usual", LEADING)))
+    whole = F.when(F.get("tokens", F.lit(0)) != "", F.xxhash64("tokens"))
+    templates = F.array_distinct(F.array(F.coalesce(template("frequent", 0), whole), template("usual", LEADING)))
     parsed = rows.join(constant, "leaf").select(key, "line", F.explode(templates).alias("template")).where(
         "template is not null")
     unlike = F.count_distinct(F.coalesce("original", key))

@@ -48,7 +48,7 @@ def test_boilerplate_goes_and_copies_stay(spark, odd_docs):
     found = line_templates.drop_recurring_lines(
         spark.createDataFrame(docs + [(200, None), (201, "")], "doc_id int, text string"), counts=True)
     kept = {r.doc_id: r for r in found.collect()}
-    assert all(kept[i].text == f"{own(i)}\nOk.\n{own(-i - 1)}" and kept[i].n_dropped == 1 for i in range(30))
+    assert all(kept[i].text == f"{own(i)}\n{own(-i - 1)}" and kept[i].n_dropped == 2 for i in range(30))
     assert all(kept[i].text == text for i, text in docs[30:])
     assert kept[200].text is None and kept[201].text == ""
     assert line_templates.drop_recurring_lines(odd_docs).count() == odd_docs.count()
@@ -79,6 +79,15 @@ def test_common_field_values_stay_variable(spark, chance):
     assert all(r.text == own(r.doc_id) for r in line_templates.drop_recurring_lines(docs).collect())
 
 
+def test_short_lines_recur_as_a_whole(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    shared = ["All rights reserved.", "版权所有未经许可不得转载", "12 / 34 / 56 / 78"]
+    docs = [(i, "\n".join([own(i), "", *shared, f"Part {i}", f"Chapter {'abcdef'[i % 6]}", own(-i - 1)])) for i in range(30)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id int, text string"))
+    assert all(r.text == "\n".join([own(r.doc_id), "", f"Part {r.doc_id}", f"Chapter {'abcdef'[r.doc_id % 6]}",
+                                    own(-r.doc_id - 1)]) for r in found.collect())
+
+
 def test_one_edit_finds_an_entry():
     trie = toxicity.Trie(["idiot", "pathetic"])
     near = {w: trie.near(w) for w in ("idi0t", "idot", "idioot", "xidiot", "idio", "iidot", "ptahetic", "idiotic")}
