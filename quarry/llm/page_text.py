@@ -10,9 +10,9 @@ form one array of suffixes, of which the first ``RUN_TOKENS`` tokens decide the
 order; suffixes that agree that far and stand on pages of at least
 ``LEAST_PAGES`` kinds are template text, and the tokens they cover go. Only
 unique runs stay. Spark groups the suffixes by host and first tokens, with
-partial counts, so a host with most of the pages is as good as any other. A
-page's kind is the smallest hash among its blocks, so copies of one page count
-once and don't wipe each other out.
+partial counts, so a host with most of the pages is as good as any other. The
+copies of one page, whole or slightly changed, are of one kind and don't wipe
+each other out.
 
 Null and empty pages have no text. Character references are decoded, white
 space within a block becomes one space, and blocks are joined by line feeds.
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+from quarry.llm.copies import copy_groups
 from quarry.session import scratch_path
 
 RUN_TOKENS = 8
@@ -145,7 +146,8 @@ def read_pages(pages: DataFrame, page: str) -> DataFrame:
 
 def unique_runs(pages: DataFrame, key: str) -> DataFrame:
     """``key`` and ``blocks`` of pages without the runs that recur on their ``host``."""
-    tokens = pages.withColumn("kind", F.array_min(F.transform("blocks", lambda b: F.xxhash64(b)))).select(
+    groups = copy_groups(pages.select(key, F.array_join("blocks", "\n").alias("text")), key, "text")
+    tokens = pages.join(groups, key, "left").withColumn("kind", F.coalesce("original", F.xxhash64("blocks"))).select(
         key, "host", "kind", F.posexplode("blocks").alias("block", "text")).withColumn("tokens", F.split("text", " "))
     run = F.least(F.lit(RUN_TOKENS), F.size("tokens"))
     suffixes = tokens.withColumn("suffixes", F.transform(

@@ -26,6 +26,17 @@ def test_only_the_article_stays(spark):
     assert page_text.extract_text(pages).count() == 9 and page_text.extract_text(pages.limit(0)).isEmpty()
 
 
+def test_pages_with_more_boilerplate_than_text(spark):
+    block = lambda name: "<div>" + " ".join(f"{name}w{k}" for k in range(9)) + "</div>"
+    shared = "".join(block(f"menu{b}") for b in range(15))
+    rows = [(i, f"http://h{i // 5}/{i}", shared + "".join(block(f"p{i}b{b}") for b in range(5))) for i in range(50)]
+    copied = "".join(block(f"copy{b}") for b in range(20))
+    rows += [(i, f"http://copies/{i}", f"{copied}<div>seen {i} times</div>") for i in range(50, 56)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert all("menu" not in r.text and r.text.count("\n") == 4 for r in found if r.page_id < 50)
+    assert all(r.text.count("copy") == 180 for r in found if r.page_id >= 50)
+
+
 def secrets(text):
     """Made-up credentials, found by scanning the whole text with each pattern."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
