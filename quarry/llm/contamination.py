@@ -32,7 +32,6 @@ from quarry.llm.flat_text import RangeHash, flat_column, lower_ascii, pieces, sp
 
 WINDOW = 10
 BLOCK_BYTES = 1 << 20
-MAX_SPAN_WORDS = 12
 MAX_COVERAGE = 0.5
 SPAN = "struct<first:int,last:int,start:int,end:int>"
 
@@ -247,15 +246,16 @@ def hit_words() -> Column:
     return F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"])
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, *, text: str = "text", max_span_words: int = MAX_SPAN_WORDS,
+def decontaminate(docs: DataFrame, items: DataFrame, *, text: str = "text", window: int = WINDOW,
                   max_coverage: float = MAX_COVERAGE, **options) -> DataFrame:
     """``docs`` without benchmark passages.
 
-    Spans of more than ``max_span_words`` words are cut out of the text.
+    Spans of at least ``window`` words are cut out of the text.
     Documents of which more than ``max_coverage`` of the words are hit are dropped.
     """
-    marked = find_passages(docs, items, text=text, **options).where(hit_words() <= max_coverage * F.col("n_words"))
-    raw, cut = F.col(text).cast("binary"), F.filter("hit_spans", lambda x: x["last"] - x["first"] > max_span_words)
+    marked = find_passages(docs, items, text=text, window=window, **options).where(
+        hit_words() <= max_coverage * F.col("n_words"))
+    raw, cut = F.col(text).cast("binary"), F.filter("hit_spans", lambda x: x["last"] - x["first"] >= window)
     edges = F.concat(F.array(F.lit(0)), F.flatten(F.transform(cut, lambda x: F.array(x["start"], x["end"]))),
                      F.array(F.octet_length(text)))
     kept = F.transform(F.sequence(F.lit(0), F.size(cut)), lambda i: F.substring(

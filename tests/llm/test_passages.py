@@ -49,6 +49,13 @@ def test_passages_are_cut_and_copies_dropped(spark, odd_docs):
     assert contamination.decontaminate(docs, items.limit(0)).count() == 4
 
 
+def test_passages_of_window_length_are_cut(spark):
+    own, item = " ".join(f"own{i}" for i in range(40)), " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(1, f"{own}, {item}! {own}")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert contamination.decontaminate(docs, items).first().text == f"{own}, ! {own}"
+
+
 def repeats(docs, length):
     texts = [(doc, (text or "").encode()) for doc, text in docs]
     seen = Counter(t[i:i + length] for _, t in texts for i in range(len(t) - length + 1))
