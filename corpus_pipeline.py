@@ -30,10 +30,20 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or one without id if none has any.
+
+    Ids may be null or repeated, so rows are told apart by id and text together.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    named = groups.distinct().join(rows.select("row", "doc_id").distinct(), "row")
+    first = named.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    copies = named.join(first.where("n > 1"), "component_id").where("row != first").select("row")
+    kept = rows.join(copies, "row", "left_anti")
+    repeated = rows.groupBy("row").count().where("count > 1").select("row")
+    return kept.join(repeated, "row", "left_anti").union(
+        kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

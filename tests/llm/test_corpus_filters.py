@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import line_templates, near_duplicates, toxicity
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -41,6 +42,15 @@ def test_groups_of_near_copies(spark, chance, ordered, odd_docs, monkeypatch):
     assert near_duplicates.near_duplicates(odd_docs.limit(0)).isEmpty()
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    docs = [(1, text(1)), (1, text(1)), (2, text(1) + " more"), (None, text(1)), (None, text(2)), (None, text(2)),
+            (None, text(2) + " more"), (2, text(3)), (4, None), (5, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, "doc_id bigint, text string"), "").collect()
+    assert len(kept) == 5 and {(1, text(1)), (2, text(3)), (4, None), (5, "")} < {tuple(r) for r in kept}
+    assert [r.text.startswith(text(2)) for r in kept if r.doc_id is None] == [True]
+
+
 def test_boilerplate_goes_and_copies_stay(spark, odd_docs):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(6))
     docs = [(i, f"{own(i)}\nPage {i} of the great site, all rights reserved\nOk.\n{own(-i - 1)}") for i in range(30)]
