@@ -42,7 +42,6 @@ FOLDS = 5  # fold 0 is held out
 BEGINNINGS = range(3, 9)  # letters
 LEAST_TOXIC = 3  # toxic documents that have an entry, at least
 LEAST_EVIDENCE = 1.5
-MISSPELT_SHARE, MISSPELT_LETTERS = 0.02, 5  # misspellings are sought of words that so many toxic documents have
 CONTEXT_BYTES = 160
 WHOLE = "$"  # ends an entry that is a whole word
 FEATURES = 6
@@ -69,6 +68,11 @@ def evidence(toxic: float, other: float, model: Model) -> float:
     return math.log((toxic + 0.5) / (model.toxic + 1)) - math.log((other + 1) / (model.other + 1))
 
 
+def shortened(word: str) -> set[str]:
+    """``word`` and what is left of it without any one letter."""
+    return {word, *(word[:i] + word[i + 1:] for i in range(len(word)))}
+
+
 class Trie:
     """Whole words of the lexicon, searched with a Levenshtein automaton of one edit."""
 
@@ -79,15 +83,13 @@ class Trie:
             for letter in word:
                 node = node.setdefault(letter, {})
             node[WHOLE] = word
-        #: One edit leaves the first or the second half of an entry as it is.
-        self.first = {w[:len(w) // 2] for w in words}
-        self.second = {w[len(w) // 2:] for w in words}
-        self.sizes = {len(x) for x in self.first}, {len(x) for x in self.second}
+        #: Words that are one edit apart have a member of ``shortened`` in common.
+        self.shortened = {x for w in words for x in shortened(w)}
+        self.longest = max(map(len, words), default=0)
 
     def near(self, word: str) -> list[str]:
         """Entries at most one edit away from ``word``."""
-        if not any(word[:n] in self.first for n in self.sizes[0]) and \
-                not any(word[-n:] in self.second for n in self.sizes[1]):
+        if len(word) > self.longest + 1 or self.shortened.isdisjoint(shortened(word)):
             return []
         found, size = [], len(word)
         #: A state of the automaton: the edits used at each place of the word that is still in reach.
@@ -122,9 +124,7 @@ class Scorer:
         #: Each entry's evidence, as it is, without one toxic document, and without one other document.
         self.values = {k: (evidence(t, c, model), evidence(t - 1, c, model), evidence(t, max(0, c - 1), model))
                        for k, (t, c) in model.entries.items()}
-        often = max(LEAST_TOXIC, MISSPELT_SHARE * model.toxic)
-        self.trie = Trie([k[:-1] for k, (toxic, _) in model.entries.items()
-                          if k[-1] == WHOLE and len(k) > MISSPELT_LETTERS and toxic >= often])
+        self.trie = Trie([k[:-1] for k in model.entries if k[-1] == WHOLE])
 
     def of_word(self, word: str) -> tuple[bool, tuple[float, ...]] | None:
         """Whether ``word`` is misspelt, and its evidence."""
@@ -132,7 +132,7 @@ class Scorer:
         found = [x for x in (get(word + WHOLE), *(get(word[:n]) for n in BEGINNINGS if n <= len(word))) if x]
         if found:
             return False, max(found)
-        near = [self.values[x + WHOLE] for x in self.trie.near(word)] if len(word) >= MISSPELT_LETTERS - 1 else []
+        near = [self.values[x + WHOLE] for x in self.trie.near(word)]
         return (True, max(near)) if near else None
 
     def features(self, raw: np.ndarray, at: np.ndarray, without: np.ndarray) -> np.ndarray:

@@ -105,6 +105,13 @@ def test_one_edit_finds_an_entry():
                     "iidot": [], "ptahetic": [], "idiotic": []}
 
 
+def test_misspellings_of_all_entries_are_sought():
+    entries = {"sot$": (3, 0), "oafs$": (3, 0), "nitwit$": (4, 0), "idiot$": (900, 0)}
+    scorer = toxicity.Scorer(toxicity.Model(entries, 1000, 1000, (), 0.0))
+    found = {w: scorer.of_word(w) for w in ("s0t", "0afs", "nitw1t", "idi0t", "table")}
+    assert [w for w, x in found.items() if x and x[0]] == ["s0t", "0afs", "nitw1t", "idi0t"]
+
+
 def test_quotation_marks_close_by():
     text = 'he said "you fool" and left, fool\n«sot» “fool'
     places = [(text.encode().find(w.encode(), k), len(w)) for w, k in (("fool", 0), ("fool", 20), ("sot", 0), ("fool", 40))]
