@@ -15,13 +15,15 @@ handling splits the hub's partition.
 
 from __future__ import annotations
 
+import itertools
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_path
 
 
 def _pinned(df: DataFrame, *keys: str) -> DataFrame:
@@ -34,15 +36,23 @@ def _pinned(df: DataFrame, *keys: str) -> DataFrame:
     return pinned
 
 
+WAITING = 10  # a vertex whose rank is to change by less than this part of the tolerance waits
+
+
 class Graph(NamedTuple):
     vertices: DataFrame
     edges: DataFrame
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the session's shared folder and read it again, which drops its lineage.
+
+    A checkpoint would also keep what the optimizer has derived about the
+    columns, and over many rounds that alone takes ever longer to plan.
+    """
+    path = scratch_path(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
@@ -52,13 +62,15 @@ def endpoint_ids(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def build_graph(edges: DataFrame, vertices: DataFrame | None = None) -> Graph:
+def build_graph(edges: DataFrame, vertices: DataFrame | None = None, defaults: dict | None = None) -> Graph:
     """Vertex table with every given vertex plus every edge endpoint that has
-    no vertex row (its attributes null); the edges stay as listed."""
+    no vertex row; the edges stay as listed. ``defaults`` holds attributes of
+    the added vertices by name; those that it lacks are null."""
     ends = endpoint_ids(edges)
     if vertices is None:
         return Graph(ends, edges)
-    missing = ends.join(vertices.select("id"), "id", "left_anti")
+    missing = ends.join(vertices.select("id"), "id", "left_anti").select(
+        "id", *(F.lit(value).cast(vertices.schema[name].dataType).alias(name) for name, value in (defaults or {}).items()))
     return Graph(vertices.unionByName(missing, allowMissingColumns=True), edges)
 
 
@@ -172,95 +184,129 @@ def connected_components(g: Graph) -> DataFrame:
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def _propagate_min(labels: DataFrame, edges: DataFrame, rounds_per_cut: int = 4) -> DataFrame:
-    """Fixpoint of ``label(v) = min(label(v), label(u) for edges u -> v)``;
-    ``labels`` is ``(id, label)`` for every vertex, ``edges`` is ``(src, dst)``.
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """``(way, v, to)``: each edge forwards (``way`` 1) and backwards (-1)."""
+    return edges.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("way"), F.col("src").alias("v"), F.col("dst").alias("to")),
+        F.struct(F.lit(-1).alias("way"), F.col("dst").alias("v"), F.col("src").alias("to")))).alias("e")).select("e.*")
 
-    Every vertex gets a self edge, so one round is a single join and a
-    partially aggregated ``min`` that reads the previous labels once; the plan
-    of ``rounds_per_cut`` rounds therefore grows linearly, and is then
-    checkpointed. Labels only decrease, so an unchanged label sum across a
-    checkpoint means no label moved in any of those rounds: the fixpoint.
+
+def _propagate_min(edges: DataFrame, hops: int = 3) -> DataFrame:
+    """``(v, before, after)``: the smallest vertex that reaches each vertex, and
+    the smallest one that it reaches, itself included.
+
+    A round takes the smallest label within ``hops`` edges of a vertex, then the
+    label of the vertex that this label names: what reaches that one reaches this
+    one too. So labels travel twice as far in each round, not a few edges further,
+    if vertex ids are in random order. Most labels name a vertex that keeps its own; only
+    the others are looked up.
     """
-    looped = edges.select("src", "dst").unionByName(
-        labels.select(F.col("id").alias("src"), F.col("id").alias("dst")))
-    # A static input of the loop: cached, with the short lineage of its inputs.
-    looped = looped.persist(StorageLevel.MEMORY_AND_DISK)
-    last = _label_sum(labels)
+    ways = _both_ways(edges)
+    start = ways.select("way", "v").union(ways.select("way", F.col("to").alias("v"))).distinct()
+    sent = ways.union(start.select("way", "v", F.col("v").alias("to"))).persist(StorageLevel.MEMORY_AND_DISK)
+    labels, last = start.withColumn("label", F.col("v")), None
     while True:
-        for _ in range(rounds_per_cut):
-            labels = (looped.join(labels.withColumnRenamed("id", "src"), "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        labels = _cut(labels)
-        now = _label_sum(labels)
+        near = labels
+        for _ in range(hops):
+            near = sent.join(near, ["way", "v"]).groupBy("way", F.col("to").alias("v")).agg(F.min("label").alias("label"))
+        further = labels.where("label < v").select("way", F.col("v").alias("label"), F.col("label").alias("far"))
+        labels = _cut(near.join(further, ["way", "label"], "left").select(
+            "way", "v", F.coalesce("far", "label").alias("label")))
+        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if now == last:
-            looped.unpersist()
-            return labels
+            sent.unpersist()
+            # Way 1 brings a label along the edges, from a vertex that reaches this one.
+            return labels.groupBy("v").agg(F.max(F.when(F.col("way") == 1, F.col("label"))).alias("before"),
+                                           F.max(F.when(F.col("way") == -1, F.col("label"))).alias("after"))
         last = now
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _chain_ends(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where chains lead: ``(v, before, after)`` for vertices on open chains, and
+    ``(v, component)`` for those on rings.
+
+    ``links`` has one row for each way and chain vertex, leading to the next
+    vertex. Each round follows a row's target as far as that one has got, which
+    doubles the steps. Open chains have vertices at all distances from their end,
+    so fewer rows move in each round until only those of rings do.
+    """
+    ends, last = links.withColumn("low", F.least("v", "to")), None
+    while True:
+        ahead = ends.select("way", F.col("v").alias("to"), F.col("to").alias("next"), F.col("low").alias("next_low"))
+        ends = _cut(ends.select("way", "v", "to", "low").join(ahead, ["way", "to"], "left").select(
+            "way", "v", F.coalesce("next", "to").alias("to"), F.least("low", "next_low").alias("low"),
+            F.col("next").isNotNull().alias("moved"), (F.col("next_low") < F.col("low")).alias("lower")))
+        now = ends.agg(F.count_if("moved").alias("moved"), F.count_if("lower").alias("lower")).first()
+        if not now.moved or (now.moved == last and not now.lower):
+            break
+        last = now.moved
+    chains = ends.where("not moved").groupBy("v").agg(F.max(F.when(F.col("way") == -1, F.col("to"))).alias("before"),
+                                                      F.max(F.when(F.col("way") == 1, F.col("to"))).alias("after"))
+    return chains, ends.where("moved and way = 1").select("v", F.col("low").alias("component"))
+
+
+def _among(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The edges with both ends in ``ids(v)``."""
+    return edges.join(ids.withColumnRenamed("v", "src"), "src", "left_semi").join(
+        ids.withColumnRenamed("v", "dst"), "dst", "left_semi").select("src", "dst")
 
 
 def strongly_connected_components(g: Graph) -> DataFrame:
     """``(id, component)``: the smallest id among vertices mutually reachable
     with each vertex along edge direction; run to convergence.
 
-    Each round: (1) trim vertices with no incoming or no outgoing edge inside
-    the remaining graph, each its own component, until every vertex left has
-    both (a graph without cycles ends here); (2) forward colouring, the
-    smallest id that reaches each vertex; (3) backward search from each
-    colour's root inside its colour class; the vertices found form the root's
-    component and leave the graph, as do edges between colour classes.
+    First the graph is made smaller, as long as that removes a quarter of it:
+    vertices without incoming or without outgoing edges are components of their
+    own, and a chain of vertices with one edge in and one out becomes one edge.
+    Such a chain belongs to a component if both of its ends are in that one. In
+    what is left, a vertex that is reached by and reaches the same smallest
+    vertex is in that one's component. Vertices that differ in either of the two
+    can't share a component, so the edges between them go, and the rest is
+    labelled again. Ids are hashed, which puts them in random order: chains,
+    rings and graphs of large diameter then take a number of rounds that grows
+    with the logarithm of their size.
     """
-    active = _cut(g.vertices.select("id").distinct())
-    edges = g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    done = None
-
-    def finish(part: DataFrame) -> None:
-        nonlocal done
-        done = part if done is None else done.union(part)
-
-    def among(e: DataFrame, ids: DataFrame) -> DataFrame:
-        return (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-                .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-
-    edges = _cut(among(edges, active))
-    while True:
-        # (1) trimming: a vertex with no incoming or no outgoing edge left is
-        # its own component.
-        keep, before, left = active, None, active.count()
-        while left and left != before:
-            keep = _cut(keep.join(edges.select(F.col("dst").alias("id")), "id", "left_semi")
-                        .join(edges.select(F.col("src").alias("id")), "id", "left_semi"))
-            before, left = left, keep.count()
-            if left != before:
-                edges = _cut(among(edges, keep))
-        finish(active.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
-        if not left:
+    ids = g.vertices.select("id").distinct()
+    for seed in itertools.count():  # a seed under which no two ids have the same hash
+        v = lambda c: F.xxhash64(F.lit(seed), F.col(c).cast("bigint"))
+        names = _cut(ids.select("id", v("id").alias("v")))
+        if names.groupBy("v").count().where("count > 1").isEmpty():
             break
-        # (2) forward colouring: the smallest id reaching each vertex.
-        colour = _propagate_min(keep.select("id", F.col("id").alias("label")), edges)
-        colour = colour.withColumnRenamed("label", "colour")
-        ce = (edges.join(colour.withColumnRenamed("id", "src").withColumnRenamed("colour", "cs"),
-                         "src")
-              .join(colour.withColumnRenamed("id", "dst").withColumnRenamed("colour", "cd"), "dst")
-              .where(F.col("cs") == F.col("cd")).select("src", "dst"))
-        ce = _cut(ce)
-        # (3) backward search from the roots inside each colour class.
-        start = colour.select("id", F.when(F.col("id") == F.col("colour"), 0).otherwise(1)
-                              .alias("label"))
-        back = _propagate_min(start, ce.select(F.col("dst").alias("src"),
-                                               F.col("src").alias("dst")))
-        found = back.where(F.col("label") == 0).join(colour, "id").select(
-            "id", F.col("colour").alias("component"))
-        finish(found)
-        active = _cut(keep.join(found.select("id"), "id", "left_anti"))
-        edges = _cut(among(ce, active))
-    if done is None:
-        return g.vertices.select("id", F.col("id").alias("component"))
-    return done.select(F.col("id").cast("bigint"), F.col("component").cast("bigint"))
+    edges = g.edges.where(F.col("src") != F.col("dst")).select(v("src").alias("src"), v("dst").alias("dst")).distinct()
+    edges = _cut(_among(edges, names.select("v")))
+    found: list[DataFrame] = []  # (v, component); vertices in none of these are on their own
+    folded: list[DataFrame] = []
+    size, before = edges.count(), None
+    while size and (before is None or size < 0.75 * before):
+        degree = _both_ways(edges).groupBy("v").agg(F.count_if(F.col("way") == 1).alias("out"),
+                                                    F.count_if(F.col("way") == -1).alias("into"))
+        degree = _cut(degree.where("out > 0 and into > 0").select("v", (F.col("out") + F.col("into") == 2).alias("chain")))
+        links = _both_ways(edges).join(degree.where("chain").select("v"), "v", "left_semi")
+        chains, rings = _chain_ends(links)
+        kept = edges.union(chains.where("before != after").select(F.col("before").alias("src"), F.col("after").alias("dst")))
+        edges = _cut(_among(kept, degree.where("not chain").select("v")).distinct())
+        found.append(rings)
+        folded.append(chains)
+        size, before = edges.count(), size
+    while size:
+        labels = _cut(_propagate_min(edges))
+        same = F.col("before") == F.col("after")
+        found.append(labels.where(same).select("v", F.col("before").alias("component")))
+        rest = labels.where(~same)
+        ends = [rest.select(F.col("v").alias(end), "before", "after") for end in ("src", "dst")]
+        edges = _cut(edges.join(ends[0], "src").join(ends[1], ["dst", "before", "after"]).select("src", "dst"))
+        size = edges.count()
+    known = reduce(DataFrame.union, found, names.select("v", F.col("v").alias("component")).limit(0))
+    for chains in reversed(folded):
+        ends = chains
+        for end in ("before", "after"):
+            ends = ends.join(known.select(F.col("v").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+        # An end without a row is on its own; a chain that returns to it is a component with it.
+        ends = ends.select("v", *(F.coalesce(f"{end}_in", end).alias(end) for end in ("before", "after"))).where("before = after")
+        known = _cut(known.union(ends.select("v", F.col("before").alias("component"))))
+    named = names.join(known, "v", "left").select("id", F.coalesce("component", "v").alias("group"))
+    first = named.groupBy("group").agg(F.min("id").alias("component"))
+    return named.join(first, "group").select(F.col("id").cast("bigint"), F.col("component").cast("bigint"))
 
 
 def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
@@ -271,80 +317,89 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     ``u -> v`` (repeats counted, loops included, rank of sinks lost).
     ``normalize`` scales the ranks to sum to the number of vertices.
 
-    Jacobi rounds from ``r = reset``, checked every ``rounds_per_cut`` rounds,
-    until the last round moved no rank by more than ``tol`` (so it may run a
-    few rounds past that point, only closer to the fixed point), or until
-    ``max_iter`` rounds. Each round reads the previous ranks once, so the
-    rounds between two checkpoints form a linear plan. The edge list, with each
-    row's ``1 / outdeg`` share and a zero self-share per vertex, is
-    checkpointed, hash-partitioned on ``src`` and cached; ranks come out of
-    each round hash-partitioned the same way, so the join reads both sides in
-    place and the only shuffle per round is the partially aggregated sum of
-    shares per destination, plus a small shuffle of the ranks themselves. Edges
-    of hot sources (a hub may own a third of the edges) are salted across
-    partitions by destination and their ranks copied to each salt, so no task
-    carries a hub's edges alone.
+    Every vertex starts at rank 1 and has a ``due`` change, by which the formula
+    differs from its rank. In a round, vertices add their change to their rank
+    and send their neighbours the shares of it. It ends when no change exceeds
+    ``tol`` (or after ``max_iter`` rounds, rounded up to whole blocks), which
+    leaves each rank within ``tol / reset`` of itself from the fixed point.
+
+    ``rounds_per_cut`` rounds form a block, a linear plan between checkpoints. As
+    soon as fewer than half of the vertices still move, a block takes only those
+    and their edges, so late rounds are cheap. All others collect what they are
+    sent for the next block.
+
+    Edges are cached, partitioned by source. A source with more than one
+    partition's even share of all edges is salted by destination over as many
+    partitions as it fills, and its changes are copied to each.
     """
     spark = g.edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = _cut(g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")))
-    # Each vertex also sends a zero share to itself, so every vertex appears in
-    # every round's sum and no join with the vertex list is needed.
-    selves = g.vertices.select(F.col("id").alias("src")).distinct().select(
-        "src", F.col("src").alias("dst"), F.lit(0.0).alias("w"))
-    weighted = (g.edges.select("src", "dst").join(out, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-                .unionByName(selves))
-    # Hot sources: more out-edges than an even partition's whole share. There
-    # are fewer than `parts` of them, a proven bound, so their ids may be
-    # broadcast. Their edges are salted by destination over as many buckets as
-    # they fill and their ranks copied to each, so no task carries a hub's edges
-    # alone; other sources keep salt 0.
-    edge_rows = out.agg(F.sum("outdeg")).first()[0] or 0
-    limit = max(1, edge_rows // parts)
-    hot = _cut(out.where(F.col("outdeg") > limit).select(
-        "src", F.ceil(F.col("outdeg") / limit).alias("_salts")))
-    salting = hot.limit(1).count() > 0
+    limit = max(1, (out.agg(F.sum("outdeg")).first()[0] or 0) // parts)
+    # Fewer than `parts` sources have more edges than that, so they may be broadcast.
+    hot = _cut(out.where(F.col("outdeg") > limit).select("src", F.ceil(F.col("outdeg") / limit).alias("_salts")))
+    salting = not hot.isEmpty()
+    shares = g.edges.select("src", "dst").join(out, "src").select(
+        "src", "dst", (F.lit(1.0 - reset) / F.col("outdeg")).alias("share"))
     if salting:
-        salted = weighted.join(F.broadcast(hot), "src", "left").select(
-            "src", "dst", "w", F.pmod(F.xxhash64("dst"), F.coalesce("_salts", F.lit(1))).alias("salt"))
-        shares = _pinned(salted, "src", "salt")
-    else:
-        # No hot source: ranks and edges stay co-partitioned on src, so a
-        # round shuffles only the partially aggregated sums.
-        shares = _pinned(weighted, "src")
-    ranks = selves.select("src", F.lit(reset).alias("rank"))
-    rounds = 0
-
-    def step(r: DataFrame) -> DataFrame:
-        if salting:
-            copies = F.sequence(F.lit(0).cast("long"), F.coalesce("_salts", F.lit(1)) - 1)
-            rs = r.join(F.broadcast(hot), "src", "left").select(
-                "src", "rank", F.explode(copies).alias("salt"))
-            joined = shares.join(rs, ["src", "salt"])
+        shares = shares.join(F.broadcast(hot), "src", "left").select(
+            "src", "dst", "share", F.pmod(F.xxhash64("dst"), F.coalesce("_salts", F.lit(1))).alias("salt"))
+    keys = ["src", "salt"] if salting else ["src"]
+    shares = _pinned(shares, *keys)
+
+    def with_self(edges: DataFrame, senders: DataFrame | None) -> DataFrame:
+        """``edges`` and a row from each vertex to itself that brings its state along. ``sends`` is null on edges."""
+        if senders is None:
+            own = g.vertices.select("id").distinct().select(F.col("id").alias("src"), F.lit(True).alias("sends"))
         else:
-            joined = shares.join(r, "src")
-        # A vertex's edge to itself brings its previous rank along.
-        before = F.max(F.when(F.col("src") == F.col("dst"), F.col("rank")))
-        got = (joined.groupBy(F.col("dst").alias("src"))
-               .agg(F.sum(F.col("rank") * F.col("w")).alias("s"), before.alias("prev")))
-        return got.select("src", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"), "prev")
+            own = edges.select(F.col("dst").alias("src"), F.lit(False).alias("sends")).union(
+                senders.select("src", F.lit(True))).groupBy("src").agg(F.max("sends").alias("sends"))
+        own = own.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"),
+                         *([F.lit(0).cast("bigint").alias("salt")] if salting else []), "sends")
+        return edges.withColumn("sends", F.lit(None).cast("boolean")).unionByName(own)
 
+    def send(state: DataFrame, edges: DataFrame) -> DataFrame:
+        if salting:
+            copies = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_salts", F.lit(1)) - 1)
+            state = state.join(F.broadcast(hot), "src", "left").select("src", "rank", "due", F.explode(copies).alias("salt"))
+        own, pays = F.col("sends").isNotNull(), F.coalesce("sends", F.lit(False))
+        kept = F.when(own, F.col("rank")).otherwise(0.0) + F.when(pays, F.col("due")).otherwise(0.0)
+        passed = F.when(own & ~pays, F.col("due")).otherwise(F.col("due") * F.col("share"))
+        return edges.join(state, keys).groupBy(F.col("dst").alias("src")).agg(
+            F.sum(kept).alias("rank"), F.sum(passed).alias("due"))
+
+    everywhere = _pinned(with_self(shares, None), *keys)
+    state = _cut(everywhere.groupBy(F.col("dst").alias("src")).agg(
+        F.lit(1.0).alias("rank"), (F.sum("share") + (reset - 1.0)).alias("due")))
+    rounds = 0
     while True:
-        for _ in range(rounds_per_cut - 1):
-            ranks = step(ranks).drop("prev")
+        change = F.abs("due")
+        size = state.agg(F.count(F.lit(1)).alias("all"), F.count_if(change > tol).alias("open"),
+                         F.count_if(change > tol / WAITING).alias("sending")).first()
+        if not size.open or (max_iter is not None and rounds >= max_iter):
+            break
+        few = 2 * size.sending < size["all"]
+        sending, edges = state, everywhere
+        if few:
+            sending = state.where(change > tol / WAITING)
+            edges = _pinned(with_self(shares.join(sending.select("src"), "src", "left_semi"), sending), *keys)
+        for _ in range(rounds_per_cut):
+            sending = send(sending, edges)
+        if few:
+            sending = state.where(change <= tol / WAITING).unionByName(sending).groupBy("src").agg(
+                F.sum("rank").alias("rank"), F.sum("due").alias("due"))
+        state = _cut(sending)
         rounds += rounds_per_cut
-        state = _cut(step(ranks))
-        moved = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
-        ranks = state.select("src", "rank")
-        if moved <= tol or (max_iter is not None and rounds >= max_iter):
-            shares.unpersist()
-            scale = F.lit(1.0)
-            if normalize:
-                mean = ranks.agg(F.avg("rank")).first()[0]
-                scale = F.lit(1.0 / mean if mean else 1.0)
-            return ranks.select(F.col("src").alias("id"), (F.col("rank") * scale).alias("rank"))
+        if few:
+            edges.unpersist()
+    shares.unpersist()
+    everywhere.unpersist()
+    ranks = state.select(F.col("src").alias("id"), (F.col("rank") + F.col("due")).alias("rank"))
+    if normalize:
+        mean = ranks.agg(F.avg("rank")).first()[0]
+        ranks = ranks.select("id", (F.col("rank") / (mean or 1.0)).alias("rank"))
+    return ranks
 
 
 def top_k(df: DataFrame, measure: str, k: int, key: str = "id") -> DataFrame:

@@ -142,3 +142,52 @@ def test_report_shape(spark, sf001):
     comp = sorted((r.position, r.id, r.value) for r in rows if r.measure == "component")
     assert [c[0] for c in comp] == [1, 2, 3, 4, 5]
     assert all(c[2] <= c[1] for c in comp)
+
+
+@pytest.mark.parametrize("shape", ["path", "ring"])
+def test_long_chains_take_few_rounds(spark, monkeypatch, shape):
+    tables = []
+    cut = G._cut
+    monkeypatch.setattr(G, "_cut", lambda df: tables.append(df) or cut(df))
+    n = 1000
+    edges = [(i + 1, i) for i in range(n - 1)] + ([(0, n - 1)] if shape == "ring" else [])
+    graph = G.build_graph(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    got = {r.id: r.component for r in G.strongly_connected_components(graph).collect()}
+    assert got == {i: 0 if shape == "ring" else i for i in range(n)}
+    assert len(tables) < 30
+
+
+def test_strong_components_of_random_graphs(spark):
+    chance = np.random.default_rng(1)
+    edges = [(100 * k + int(a), 100 * k + int(b)) for k, m in enumerate((14, 20, 30, 45)) for a, b in chance.integers(0, 20, (m, 2))]
+    edges += [(400 + i, 401 + i) for i in range(30)] + [(400 + i, 500 + i) for i in range(30)] + [(430, 400)]
+    reach = {v: {v} for e in edges for v in e}
+    while True:
+        wider = {v: seen.union(*(reach[b] for a, b in edges if a == v)) for v, seen in reach.items()}
+        if wider == reach:
+            break
+        reach = wider
+    graph = G.build_graph(spark.createDataFrame(edges, "src bigint, dst bigint"))
+    got = {r.id: r.component for r in G.strongly_connected_components(graph).collect()}
+    assert got == {v: min(w for w in seen if v in reach[w]) for v, seen in reach.items()}
+
+
+def test_top_pagerank_equals_a_direct_solution(spark, sf001, tables):
+    _, links, ids = tables
+    place = {v: i for i, v in enumerate(ids)}
+    sent = np.zeros((len(ids), len(ids)))
+    out = links.groupby("src").size()
+    for a, b in zip(links.src, links.dst, strict=True):
+        sent[place[b], place[a]] += 0.85 / out[a]
+    ranks = np.linalg.solve(np.eye(len(ids)) - sent, np.full(len(ids), 0.15))
+    want = sorted(zip(-ranks, ids, strict=True))[:5]
+    got = P.top_pagerank(spark, sf001).collect()
+    assert [r.id for r in got] == [v for _, v in want]
+    assert all(abs(r["rank"] / -w - 1) < 0.005 for r, (w, _) in zip(got, want, strict=True))
+
+
+def test_added_vertices_get_default_attributes(spark):
+    v = spark.createDataFrame([(1, "a", None)], "id bigint, name string, age int")
+    e = spark.createDataFrame([(1, 9)], "src bigint, dst bigint")
+    got = G.build_graph(e, v, defaults={"name": "unknown", "age": 18}).vertices.collect()
+    assert sorted(tuple(r) for r in got) == [(1, "a", None), (9, "unknown", 18)]
