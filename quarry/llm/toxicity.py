@@ -45,7 +45,7 @@ LEAST_EVIDENCE = 1.5
 CONTEXT_BYTES = 160
 WHOLE = "$"  # ends an entry that is a whole word
 FEATURES = 6
-KNOWN_WORDS = 400_000  # words whose evidence a task remembers
+KNOWN_WORDS = 150_000  # words whose evidence a task remembers
 WORD = re.compile(r"[^\W_]{3,}")
 
 
@@ -91,29 +91,37 @@ class Trie:
         """Entries at most one edit away from ``word``."""
         if len(word) > self.longest + 1 or self.shortened.isdisjoint(shortened(word)):
             return []
-        found, size = [], len(word)
-        #: A state of the automaton: the edits used at each place of the word that is still in reach.
-        stack = [(self.root, {0: 0, 1: 1} if size else {0: 0})]
-        while stack:
-            node, state = stack.pop()
-            if WHOLE in node and size in state:
-                found.append(node[WHOLE])
+        found: dict[str, None] = {}
+
+        def finish(node: dict | None, place: int) -> None:
+            """The edit is spent, so the rest of the word has to be in the trie as it is."""
+            for letter in word[place:]:
+                if node is None:
+                    return
+                node = node.get(letter)
+            if node and WHOLE in node:
+                found[node[WHOLE]] = None
+
+        node: dict | None = self.root  # reached without an edit
+        for place in range(len(word) + 1):
+            if place < len(word):
+                finish(node, place + 1)  # one letter too many in the word
+                after = word[place + 1:place + 2] or WHOLE
+            else:
+                after = None
+            own = word[place:place + 1] or WHOLE
             for letter, child in node.items():
-                if letter == WHOLE:
-                    continue
-                after: dict[int, int] = {}
-                for place, edits in state.items():
-                    if place < size and word[place] == letter:
-                        after[place + 1] = min(edits, after.get(place + 1, 2))
-                    if edits == 0:  # another letter here, or one more in the entry
-                        after[place] = min(1, after.get(place, 2))
-                        if place < size:
-                            after[place + 1] = min(1, after.get(place + 1, 2))
-                for place in [p for p, edits in after.items() if edits == 0 and p < size]:
-                    after[place + 1] = min(1, after.get(place + 1, 2))  # one more letter in the word
-                if after:
-                    stack.append((child, after))
-        return found
+                if letter != WHOLE:
+                    if own in child:  # one letter too few
+                        finish(child, place)
+                    if after in child:  # another letter
+                        finish(child, place + 1)
+            node = node.get(word[place]) if place < len(word) else None
+            if node is None:
+                break
+            if place + 1 == len(word) and WHOLE in node:
+                found[node[WHOLE]] = None
+        return list(found)
 
 
 class Scorer:
