@@ -36,7 +36,7 @@ RUN_TOKENS = 8
 LEAST_PAGES = 3
 MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -47,22 +47,30 @@ BESIDE = set("ad ads adv advert advertisement adverts advertising banner breadcr
              "cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup "
              "promo promotion related reply replies respond share sharing sidebar signup skip social sponsor sponsored "
              "subscribe subscription toolbar widget complementary contentinfo search alert".split())
+#: Words that such a name may hold besides, as in site-footer or comment-list.
+NEUTRAL = set("area bar block bottom box button buttons container content group inner item items left link links list main "
+              "outer page panel post posts right row section site slot top wrap wrapper".split())
 WORDS = re.compile(r"[a-z]+")
 
 
-def names_of(attributes: str) -> tuple[set[str], bool, bool]:
-    """Words of class, id and role; whether the element is hidden; whether it is declared the main text."""
-    words, hidden, main = set(), False, False
+def names_beside(value: str) -> bool:
+    """Whether a class, id or role names something beside the article as a whole, unlike ``comments-open``."""
+    return any(words & BESIDE and words <= BESIDE | NEUTRAL for words in map(set, map(WORDS.findall, value.split())))
+
+
+def names_of(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether the element is beside the article, whether it is hidden, and whether it is declared the main text."""
+    beside, hidden, main = False, False, False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name in ("class", "id", "role"):
-            words.update(WORDS.findall(value))
+            beside |= names_beside(value)
             main |= name == "role" and value == "main"
         elif name == "itemprop":
             main |= value == "articlebody"
         else:
             hidden |= name == "hidden" or value == "true"
-    return words, hidden, main
+    return beside, hidden, main
 
 
 def read_page(page: str) -> tuple[list[str], bool]:
@@ -111,8 +119,8 @@ def read_page(page: str) -> tuple[list[str], bool]:
             continue
         if tag in VOID:
             continue
-        words, hidden, main = names_of(m[4]) if m[4] else (set(), False, False)
-        beside = bool(words & BESIDE) and not main and tag not in ("html", "body", "main")
+        beside, hidden, main = names_of(m[4]) if m[4] else (False, False, False)
+        beside &= not main and tag not in ("html", "body", "main", "article") and tag not in INLINE
         if tag in LEFT_OUT or hidden or beside or (tag == "header" and not inside):
             close_block()
             skipped, depth = tag, 1
@@ -168,18 +176,20 @@ def unique_runs(pages: DataFrame, key: str) -> DataFrame:
 def extract_text(pages: DataFrame, *, url: str = "url", page: str = "html", column: str = "text") -> DataFrame:
     """``pages`` with their main text in ``column`` instead of the markup."""
     spark, path, key = pages.sparkSession, scratch_path(pages.sparkSession, "page-text"), "page_text_key"
-    host = F.coalesce(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(""))
     kept = [c for c in pages.columns if c != page and c.lower() != column.lower()]
-    read_pages(pages.select(*(f"`{c}`" for c in kept), page), page).write.parquet(path)
+    # The caller's columns travel as one, so that their names can't clash with those used here.
+    rows = pages.select(F.struct(*(f"`{c}`" for c in kept)).alias("row"), F.col(url).cast("string").alias("url"),
+                        F.col(page).cast("string").alias("page"))
+    read_pages(rows, "page").write.parquet(path)
     read = spark.read.parquet(path)
     join = F.array_join("blocks", "\n").alias(column)
     # Equal pages of one address give equal text, so their hash can stand for them.
-    open_pages = read.where("not declared").withColumn(key, F.xxhash64(url, "blocks"))
+    open_pages = read.where("not declared").withColumn(key, F.xxhash64("url", "blocks"))
+    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
     hosted = open_pages.where(F.size("blocks") > 0).select(key, "blocks", host.alias("host"))
     runs = unique_runs(hosted.dropDuplicates([key]), key)
     found = open_pages.drop("blocks").join(runs, key, "left").withColumn("blocks", F.coalesce("blocks", F.array()))
-    names = [f"`{c}`" for c in kept]
-    return read.where("declared").select(*names, join).union(found.select(*names, join))
+    return read.where("declared").select("row.*", join).union(found.select("row.*", join))
 
 
 def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:

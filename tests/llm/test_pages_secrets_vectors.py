@@ -88,3 +88,17 @@ def test_odd_vectors_take_no_part(spark):
     found = hamming_index.nearest(vectors.where("vec_id = 0"), vectors).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 0.0), (0, 2, 6, 1.0)]
     assert hamming_index.nearest(vectors, vectors.limit(0)).isEmpty()
+
+
+def test_articles_keep_their_text_whatever_their_classes():
+    text = "<p>First.</p><div class='comment-list'>Nice!</div><p class=\"x\"\">Read <span class=\"alert\">this</span> too.</p>"
+    for page in (f"<article class='post category-social'>{text}</article>", f"<main><div class='entry comments-open'>{text}</div></main>",
+                 f"<body class='has-sidebar'><div class='site-footer'>Us</div><article id='comments'>{text}</article></body>"):
+        assert page_text.read_page(page) == (["First.", "Read this too."], True)
+
+
+def test_pages_keep_columns_named_like_steps(spark):
+    pages = spark.createDataFrame([("http://a/", "<main>Text</main>", 1, "x", 2), ("http://b/", "<p>Open</p>", 3, None, 4)],
+                                  "url string, html string, blocks int, declared string, host int")
+    assert sorted(tuple(r) for r in page_text.extract_text(pages).collect()) == [
+        ("http://a/", 1, "x", 2, "Text"), ("http://b/", 3, None, 4, "Open")]
