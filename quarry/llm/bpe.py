@@ -203,7 +203,7 @@ class Encoder:
 
     def forget(self) -> None:
         words = [np.frombuffer(x, np.uint8) for x in self.special]
-        names = np.array([RangeHash(x).of(np.array([0]), np.array([len(x)]))[0] for x in words], np.uint64)
+        names = np.array([RangeHash(x).of_words(np.array([0]), np.array([len(x)]))[0] for x in words], np.uint64)
         order = np.argsort(names)
         self.known, self.start, self.length = names[order], order, np.ones(len(order), np.int64)
         self.ids = np.array([*self.special.values()], np.int32)
@@ -221,7 +221,7 @@ class Encoder:
         for a, b in marks:
             start = np.delete(start, slice(*np.searchsorted(start, [a + 1, b])))
         end = np.append(start[1:], len(raw))
-        names, sample, which = np.unique(RangeHash(raw).of(start, end), return_index=True, return_inverse=True)
+        names, sample, which = np.unique(RangeHash(raw).of_words(start, end), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         place, found = self.find(names)

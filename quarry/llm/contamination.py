@@ -48,7 +48,7 @@ def word_bytes() -> np.ndarray:
 def words_in(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Name, start and end of each word, and the number of words before each row."""
     start, end, row = spans_of(word_bytes()[raw], at)
-    return RangeHash(raw, lower_ascii()).of(start, end), start, end, row
+    return RangeHash(raw, lower_ascii()).of_words(start, end), start, end, row
 
 
 class SuffixAutomaton:

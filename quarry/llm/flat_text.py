@@ -8,6 +8,7 @@ in constant time after one pass, and gather ranges of different lengths.
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 PIECE_BYTES = 1 << 20
+LONG_WORD = 256  # bytes
 HASH_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -69,6 +71,7 @@ class RangeHash:
     def __init__(self, raw: np.ndarray, fold: np.ndarray | None = None):
         """``fold`` maps each byte to the byte it counts as, for instance to lower case."""
         values = _byte_values() if fold is None else _byte_values()[fold]
+        self.raw, self.fold = raw, fold
         size = 1 << max(12, int(len(raw)).bit_length())
         self.power, self.inverse = _powers(size)
         self.sums = np.zeros(len(raw) + 1, np.uint64)
@@ -78,6 +81,16 @@ class RangeHash:
         lengths = (end - start).astype(np.uint64)
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + lengths)
 
+    def of_words(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of ranges that don't overlap. Long ones get a digest, since there are
+        long texts, such as the Thue-Morse sequence and its complement, that ``of`` can't tell apart."""
+        names = self.of(start, end)
+        for i in np.flatnonzero(end - start > LONG_WORD).tolist():
+            word = self.raw[start[i]:end[i]]
+            data = word if self.fold is None else self.fold[word]
+            names[i] = int.from_bytes(hashlib.blake2b(data.tobytes(), digest_size=8).digest(), "little")
+        return names
+
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The ranges ``flat[start:start + length]``, one after the other."""

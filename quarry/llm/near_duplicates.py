@@ -57,7 +57,7 @@ def word_bytes() -> np.ndarray:
 def shingle_sets(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each row, one row after the other, and the row offsets."""
     start, end, row = spans_of(word_bytes()[raw], at)
-    words = RangeHash(raw, lower_ascii()).of(start, end)
+    words = RangeHash(raw, lower_ascii()).of_words(start, end)
     padded = np.concatenate([words, np.zeros(SHINGLE_WORDS, np.uint64)])
     joined = np.zeros(len(words), np.uint64)
     for k in range(SHINGLE_WORDS):
