@@ -90,10 +90,11 @@ def dense_index(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start: int = 1,
                       stop: int = 10, salt_buckets: int = 256, out: str = "part",
-                      copies_per_task: int = 1_000_000) -> DataFrame:
+                      copies_per_task: int = 1_000_000, max_test: int | None = None) -> DataFrame:
     """Add ``out``: ``test`` for the rows at positions ``start..stop`` (1-based) of
     each group in ``order``, ``train`` for the rest. Identical rows are
-    interchangeable.
+    interchangeable. ``max_test`` caps the test rows of all groups together: those
+    that come first in ``order`` over the whole table stay, the others are ``train``.
 
     Skew-safe: identical rows are first collapsed with a count. Each group is
     spread over ``salt_buckets`` buckets by a hash of the row; within a bucket
@@ -126,7 +127,13 @@ def per_group_holdout(df: DataFrame, group: str, order: Sequence[Column], start:
         wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     lo, hi = F.col("_before"), F.col("_before") + F.col("_copies")
     n_test = F.greatest(F.lit(0), F.least(hi, F.lit(stop)) - F.greatest(lo, F.lit(start - 1)))
-    tests = ranked.select(*flags, *filled, n_test.alias("_test")).where(F.col("_test") > 0)
+    ranked = ranked.withColumn("_test", n_test).where(F.col("_test") > 0)
+    if max_test is not None:
+        # No row has more than `stop` test copies, so each may have a place of its own.
+        units = ranked.select(*key, F.explode(F.array_repeat(F.lit(1), F.col("_test").cast("int"))).alias("_unit"))
+        ranked = global_position(units, [*order, *ties], out="_place").where(F.col("_place") < max_test).groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_test"))
+    tests = ranked.select(*flags, *filled, "_test")
     keyed = counted.select(*key, "_copies", *flags, *filled)
     joined = keyed.join(tests, [f"_null_{c}" for c in cols] + [f"_v_{c}" for c in cols], "left")
     # Copies are expanded back in chunks of at most `copies_per_task`, spread

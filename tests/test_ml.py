@@ -1,6 +1,7 @@
 """Splits, features, metrics and models: small exact cases, laws for the
 fitted models, and brute-force checks on the sf0.01 tables."""
 
+import collections
 import math
 
 import numpy as np
@@ -53,6 +54,21 @@ def test_holdout_hot_user_keeps_exactly_ten(spark):
     assert firsts == want
 
 
+@pytest.mark.parametrize("cap", [0, 7, 40, 10**6])
+def test_holdout_with_a_cap_on_all_test_rows(spark, cap):
+    rows = [(i * i % 9, i % 5, None if i % 4 == 0 else 3.0, i // 3) for i in range(200)] + [(3, 1, 2.0, 1)] * 6
+    df = spark.createDataFrame(rows, RAT)
+    out = S.per_group_holdout(df, "user_id", [F.col("ts"), F.col("item_id")], 2, 6, max_test=cap)
+    seen, want, taken = collections.Counter(), collections.Counter(), 0
+    order = lambda r: (r[3], r[1], r[0], r[2] is not None, r[2] or 0)
+    for r in sorted(rows, key=order):
+        seen[r[0]] += 1
+        test = taken < cap and 2 <= seen[r[0]] <= 6
+        taken += test
+        want[(*r, "test" if test else "train")] += 1
+    assert collections.Counter(tuple(r) for r in out.collect()) == want
+
+
 def test_contiguous_folds_small(spark):
     df = spark.createDataFrame([(1, i, 1.0, 100 - i) for i in range(10)], RAT)
     got = sorted((r.ts, r.fold) for r in S.contiguous_folds(df, [F.col("ts")], 5).collect())
