@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from quarry.llm.flat_text import RangeHash, add_columns, gather, lists, texts
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-KNOWN_WORDS = 400_000  # distinct pre-tokens that a Python worker remembers
+KNOWN_WORDS = 150_000  # distinct pre-tokens that a Python worker remembers
 DECODED_IDS = 1 << 19  # ids that are turned into text at once
 WordEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 CONTRACTED = ("s", "t", "m", "d", "re", "ve", "ll")
