@@ -53,12 +53,12 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_boilerplate_goes_and_copies_stay(spark, odd_docs):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(6))
-    docs = [(i, f"{own(i)}\nPage {i} of the great site, all rights reserved\nOk.\n{own(-i - 1)}") for i in range(30)]
+    docs = [(i, f"{own(i)}\nPage {i} of the great site, all rights reserved\nSign in\nOk.\n{own(-i - 1)}") for i in range(30)]
     docs += [(100 + i, "one text\nthat was copied very many times over\nas it was before") for i in range(30)]
     found = line_templates.drop_recurring_lines(
         spark.createDataFrame(docs + [(200, None), (201, "")], "doc_id int, text string"), counts=True)
     kept = {r.doc_id: r for r in found.collect()}
-    assert all(kept[i].text == f"{own(i)}\n{own(-i - 1)}" and kept[i].n_dropped == 2 for i in range(30))
+    assert all(kept[i].text == f"{own(i)}\nOk.\n{own(-i - 1)}" and kept[i].n_dropped == 2 for i in range(30))
     assert all(kept[i].text == text for i, text in docs[30:])
     assert kept[200].text is None and kept[201].text == ""
     assert line_templates.drop_recurring_lines(odd_docs).count() == odd_docs.count()
@@ -98,6 +98,33 @@ def test_short_lines_recur_as_a_whole(spark):
                                     own(-r.doc_id - 1)]) for r in found.collect())
 
 
+def test_lines_that_meet_by_chance_stay(spark, chance):
+    often = "the and of to in it with that is was".split()
+    words = lambda n: " ".join(chance.choice([*often, f"w{chance.randint(0, 10**6)}"]) for _ in range(n))
+    short = lambda: f"{chance.choice(often).title()} {chance.choice(often)}."
+    docs = [(i, "\n".join([words(30), short(), short(), "And.", "}", "else:", "Cookie settings", words(30)])) for i in range(600)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.replace("Cookie settings\n", "") for i, text in docs}
+
+
+def test_source_code_stays(spark):
+    """Functions that differ in their names only, made up for the test."""
+    python = "import math\n\ndef {0}_total(rows):\n    total = 0\n    for row in rows:\n        total += row\n    return total"
+    java = "int {0}(int n) {{\n  int sum = 0;\n  for (int i = 0; i < n; i++) {{\n    sum += i;\n  }}\n  return sum;\n}}"
+    docs = [(i, t.format(f"{a}{b}") + f"\n# {a * 9} {b * 7} {i}") for i, (t, a, b) in enumerate(
+        (t, a, b) for t in (python, java) for a in "abcdef" for b in "uvwxyz")]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id int, text string"))
+    assert {(r.doc_id, r.text) for r in found.collect()} == set(docs)
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["doc_id", "text", "recurring", "kept_lines", "line_template_key", "key", "doc", "a.b"]
+    rows = [(i, f"w{i} x{i} y{i} z{i}\nAll rights reserved.", *"abcdef") for i in range(20)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, names))
+    assert found.columns == names
+    assert {tuple(r) for r in found.collect()} == {(i, text.split("\n")[0], *rest) for i, text, *rest in rows}
+
+
 def test_one_edit_finds_an_entry():
     trie = toxicity.Trie(["idiot", "pathetic"])
     near = {w: trie.near(w) for w in ("idi0t", "idot", "idioot", "xidiot", "idio", "iidot", "ptahetic", "idiotic")}
