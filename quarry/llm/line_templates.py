@@ -44,9 +44,7 @@ VARIABLE = "<*>"
 BEYOND_CHANCE = 10
 OPENING = 8  # tokens of a template whose frequencies are looked up; more could only make it less likely
 NO_WORD = "\t\r\x0b\x0c!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-#: Ends of statements and blocks, indented lines that end no sentence, assignments, calls, imports.
-SOURCE_CODE = (r"[{};]\s*$|^(?:\t| {2,}).*[^.!?\s]\s*$|\)\s*:\s*$|\w\(\)|\s[-+*/|&]?=\s|^#include\b|^import [\w.]+(?: as \w+)?\s*$"
-               r"|^from [\w.]+ import\b|^(?:if|elif|for|while|with|class|except)\b.*:\s*$")
+BLOCKS = ("if", "elif", "for", "while", "with", "class", "except")  # what opens a block that ends its line with a colon
 
 
 def generalised(token: Column) -> Column:
@@ -64,17 +62,28 @@ def occurrences(text: Column, char: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
 
 
+def is_source_code(words: Column, indented: Column) -> Column:
+    """Whether a line looks like a statement, a block or an import, or is indented and ends no sentence."""
+    first, last = F.substring_index(words, " ", 1), F.right(words, F.lit(1))
+    imports = first.isin("import", "#include") | ((first == "from") & F.endswith(F.substring_index(words, " ", 3), F.lit(" import")))
+    return (last.isin("{", "}", ";") | F.endswith(words, F.lit("):")) | F.contains(words, F.lit("()"))
+            | F.contains(words, F.lit("= ")) | (indented & ~last.isin(".", "!", "?")) | imports
+            | ((last == ":") & first.isin(*BLOCKS)))
+
+
 def shared_leaves(docs: DataFrame, key: str, text: str, min_kinds: int) -> DataFrame:
     """The tokens of each line whose leaf has ``min_kinds`` lines, and ``n``, the leaf's lines."""
-    rows = docs.select(key, F.explode(F.array_distinct(F.split(text, "\n"))).alias("text")).where(
-        ~F.col("text").rlike(SOURCE_CODE)).select(
-        key, F.xxhash64("text").alias("line"), single_spaced(F.col("text")).alias("words")).where("words != ''")
+    indented = F.startswith("text", F.lit("  ")) | F.startswith("text", F.lit("\t"))
+    rows = docs.select(key, F.explode(F.array_distinct(F.split(text, "\n"))).alias("text")).where("trim(text) != ''").select(
+        key, F.xxhash64("text").alias("line"), indented.alias("indented"), single_spaced(F.col("text")).alias("words"))
     size, start = occurrences(F.col("words"), " ") + 1, F.split(F.substring_index("words", " ", LEADING), " ")
-    rows = rows.select(key, "line", "words",
-                       F.xxhash64(size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
+    rows = rows.select("*", is_source_code(F.col("words"), F.col("indented")).alias("code")).select(
+        key, "line", "words", "code",
+        F.xxhash64("code", size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
     # Fewer lines than documents asked for can't do; the documents are counted for the templates.
-    shared = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_kinds)
-    return rows.join(shared, "leaf").withColumn("tokens", F.split("words", " ")).drop("words")
+    # Source code has leaves of its own, which count nothing: a filter would work out ``words`` again for each condition.
+    shared = rows.groupBy("leaf").agg(F.count_if(~F.col("code")).alias("n")).where(F.col("n") >= min_kinds)
+    return rows.join(shared, "leaf").select(key, "line", "leaf", "n", F.split("words", " ").alias("tokens"))
 
 
 def line_templates(rows: DataFrame, key: str, min_kinds: int) -> DataFrame:
@@ -110,7 +119,8 @@ def beyond_chance(templates: DataFrame, docs: DataFrame, text: str) -> DataFrame
     words = lambda rows, column, *others: rows.select(
         *others, F.lower(F.translate(column, NO_WORD, " " * len(NO_WORD))).alias("plain")).select(
         *others, F.explode(words_of("plain")).alias("word")).where("word != ''")
-    words(docs, text).groupBy("word").count().write.parquet(path)
+    tokens = docs.select(F.explode(words_of(text)).alias("token")).groupBy("token").count()
+    words(tokens, "token", "count").groupBy("word").agg(F.sum("count").alias("count")).write.parquet(path)
     counts = spark.read.parquet(path)
     n_words = counts.agg(F.sum("count")).first()[0]
     n_lines = docs.agg(F.sum(occurrences(F.col(text), "\n") + 1)).first()[0]
