@@ -107,8 +107,12 @@ class Scanner:
 
     def __call__(self, raw: np.ndarray, at: np.ndarray) -> list[pa.Array]:
         rows: list[list[dict]] = [[] for _ in range(len(at) - 1)]
+        current, place, before = -1, 0, 0
         for row, a, b, kind in self.find(raw, at):
-            before = int(np.count_nonzero((raw[at[row]:a] & 0xC0) != 0x80))  # characters, not bytes
+            if row != current:
+                current, place, before = row, int(at[row]), 0
+            before += int(np.count_nonzero((raw[place:a] & 0xC0) != 0x80))  # characters, not bytes, since the last secret
+            place = a
             rows[row].append({"kind": kind, "start": before, "end": before + b - a})
         return [pa.array(rows, SPANS)]
 
