@@ -4,7 +4,10 @@ Each stage takes the session, the documents that the stage before it kept, and
 the folder with the other tables. ``run`` writes what a stage returns to the
 session's shared folder and reads it again for the next one, so a lost executor
 costs part of one stage at most. All stages but the last return the columns of
-``documents``.
+``documents``, whatever names further columns have.
+
+A null text passes as it is and gets no token ids; an empty one likewise. Rows that
+repeat are copies of each other, so one stays. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,10 +21,24 @@ from quarry.session import scratch_path
 REJECTED = 0.5  # toxicity from which a document goes
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity below ``REJECTED``; the labels teach the model."""
+    """Documents with a toxicity below ``REJECTED``; the labels teach the model.
+
+    Texts without words stay: the model also weighs length, and nothing else speaks for or against them.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score(docs, model, column="toxicity").where(F.col("toxicity") < REJECTED).select(docs.columns)
+    column = unused(docs, "toxicity")
+    wordless = ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return toxicity.score(docs, model, column=column).where((F.col(column) < REJECTED) | wordless).select(
+        [f"`{c}`" for c in docs.columns])
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +51,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Ids may be null or repeated, so rows are told apart by id and text together.
     """
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates.near_duplicates(rows, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
-    named = groups.distinct().join(rows.select("row", "doc_id").distinct(), "row")
+    row = unused(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    keys = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = near_duplicates.near_duplicates(keys.select("row", "text"), doc_id="row").select(
+        F.col("doc_id").alias("row"), "component_id")
+    named = groups.distinct().join(keys.select("row", "doc_id").distinct(), "row")
     first = named.groupBy("component_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
-    copies = named.join(first.where("n > 1"), "component_id").where("row != first").select("row")
-    kept = rows.join(copies, "row", "left_anti")
-    repeated = rows.groupBy("row").count().where("count > 1").select("row")
-    return kept.join(repeated, "row", "left_anti").union(
-        kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(docs.columns)
+    copies = named.join(first.where("n > 1"), "component_id").where("row != first").select(F.col("row").alias(row))
+    kept = rows.join(copies, row, "left_anti")
+    repeated = keys.groupBy(F.col("row").alias(row)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(row)
+    return kept.join(repeated, row, "left_anti").union(
+        kept.join(repeated, row, "left_semi").dropDuplicates([row])).drop(row).select([f"`{c}`" for c in docs.columns])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
