@@ -252,7 +252,10 @@ def decontaminate(docs: DataFrame, items: DataFrame, *, text: str = "text", wind
 
     Spans of at least ``window`` words are cut out of the text.
     Documents of which more than ``max_coverage`` of the words are hit are dropped.
+    Other columns may have any name.
     """
+    names = docs.columns
+    docs, text = docs.toDF(*(f"c{i}" for i in range(len(names)))), f"c{names.index(text)}"
     marked = find_passages(docs, items, text=text, window=window, **options).where(
         hit_words() <= max_coverage * F.col("n_words"))
     raw, cut = F.col(text).cast("binary"), F.filter("hit_spans", lambda x: x["last"] - x["first"] >= window)
@@ -261,7 +264,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, *, text: str = "text", wind
     kept = F.transform(F.sequence(F.lit(0), F.size(cut)), lambda i: F.substring(
         raw, F.get(edges, 2 * i) + 1, F.get(edges, 2 * i + 1) - F.get(edges, 2 * i)).cast("string"))
     return marked.withColumn(text, F.when(F.size(cut) > 0, F.array_join(kept, "")).otherwise(F.col(text))).select(
-        [f"`{c}`" for c in docs.columns])
+        docs.columns).toDF(*names)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
