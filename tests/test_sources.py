@@ -137,3 +137,19 @@ def test_key_value_text_sorted_and_refuses_existing(spark, tmp_dir):
     assert [r.value for r in spark.read.text(f"{tmp_dir}/kv").collect()] == ["a\t1", "b\t2", "c\t3"]
     with pytest.raises(Exception):
         write_key_value_text(df, f"{tmp_dir}/kv", "word", ["n"])
+
+
+def test_mixed_dump_goes_to_two_tables(spark, tmp_dir):
+    def record(kind, **fields):
+        cells = [fields.get(f"f{i}", "") for i in range(24)]
+        return "::".join([*cells[:22], kind, "end"])
+
+    lines = [record("business", f2="b1", f3="1 Main St", f10="Bars, Food"), record("review", f2="b1", f20="good: all of it"),
+             record("review", f2="b1", f20="good: all of it"), record("review", f2="b9"), record("user", f2="u1"),
+             "review::too::short", ""]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{tmp_dir}/mixed")
+    found = delimited.route_mixed_dump(spark, f"{tmp_dir}/mixed", f"{tmp_dir}/business", f"{tmp_dir}/review")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        ("business", "b1", "1 Main St", "Bars, Food", None), ("review", "b1", None, None, "good: all of it"),
+        ("review", "b1", None, None, "good: all of it"), ("review", "b9", None, None, "")]))
+    assert spark.read.parquet(f"{tmp_dir}/review").columns == ["business_id", "text"]
