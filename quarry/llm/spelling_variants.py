@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
 
+# Joins with a row for each word, or for each key of a word, ask for "merge". Such tables are small as
+# files, so Spark would broadcast them, but many times larger in the memory of the driver.
 LETTER_RUN = r"([A-Za-zÀ-ÿ]+)"
 SHORTEST = 4
 PREFIX = 3  # bigrams of a gram prefix: one edit destroys two of them at most
@@ -78,8 +80,7 @@ def gram_prefixes(words: DataFrame) -> DataFrame:
     path = scratch_path(words.sparkSession, "bigrams")
     grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
     often = words.sparkSession.read.parquet(path)
-    if often.count() <= BROADCAST_GRAMS:
-        often = F.broadcast(often)
+    often = F.broadcast(often) if often.count() <= BROADCAST_GRAMS else often.hint("merge")
     ranked = grams.join(often, "gram").groupBy("word").agg(F.sort_array(F.collect_list(F.struct("n", "place"))).alias("grams"))
     last = F.get("grams", F.lit(PREFIX - 1))["n"]
     prefix = F.sort_array(F.transform(F.filter("grams", lambda g: g["n"] <= last), lambda g: F.struct(g["place"], g["n"])))
@@ -118,7 +119,7 @@ def near_words(words: DataFrame) -> DataFrame:
     listed = F.flatten(F.transform("prefix", lambda p: lookup_keys(p, own)))
     found = held.select(F.col("word").alias("a"), F.col("last").alias("a_last"), F.explode(F.array_distinct(sought)).alias("key")
                         ).join(held.select(F.col("word").alias("b"), F.col("last").alias("b_last"),
-                                           F.explode(F.array_distinct(listed)).alias("key")), "key")
+                                           F.explode(F.array_distinct(listed)).alias("key")).hint("merge"), "key")
     near = found.where("a_last <= b_last and a != b").where(F.levenshtein("a", "b", 1) == 1)
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -132,7 +133,7 @@ def follow(forms: DataFrame) -> DataFrame:
     while True:
         path = scratch_path(spark, "roots")
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                  F.col("next").isNotNull().alias("moved")).write.parquet(path)
         steps = spark.read.parquet(path)
         if steps.where("moved").isEmpty():
@@ -156,14 +157,14 @@ def spelling_variants(words: DataFrame, *, word: str = "word", min_length: int =
     pairs = near_words(counts)
     both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
-    near = both.join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = both.join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     # The smallest of these structs belongs to the most frequent word, ties to the first in code-point order.
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"),
                                     F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     is_form = -F.col("best.less") >= MORE_OFTEN * F.col("n")
-    counts.join(best, "word", "left").select(
+    counts.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, F.col("best.near")).alias("form"),
         F.when(is_form, -F.col("best.less")).alias("form_n")).write.parquet(f"{path}/forms")
     forms = spark.read.parquet(f"{path}/forms")
-    return forms.join(follow(forms.where("form is not null")), "word", "left").select(
+    return forms.join(follow(forms.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -45,6 +45,15 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, chance, ordered):
         spelling_variants.spelling_variants(rows, min_length=3)
 
 
+def test_words_are_not_broadcast(spark):
+    """Word tables are small as files, but not in the memory of the driver."""
+    words = spark.createDataFrame([(w,) for w in ("letter", "leter", "letters", "better") for _ in range(3)], "word string")
+    for found in (spelling_variants.near_words(words.distinct()), spelling_variants.spelling_variants(words)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_letters_and_case(spark):
     row = spark.createDataFrame([("Étude, ÀB-cd9Ef_g\nIJ",), (None,)], "text string").select(
         F.transform(spelling_variants.letter_runs("text"), lambda w: w).alias("runs")).collect()
