@@ -200,9 +200,10 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", length: int = LENGTH)
         (F.col("names") > 1) & ~F.col("all_repeated")).select("anchor", "names")
     names = stored(names.join(mixed, "anchor", "left").where("repeated or names is not null"), "names")
 
-    whole = found.join(names.where("repeated").select("anchor", "name"), ["anchor", "name"]).select("doc", "first", "last")
-    wanted = found.join(names.where("names is not null").select("anchor", "name", "doc", "times", "names"),
-                        ["anchor", "name", "doc"]).groupBy("anchor", "name").agg(
+    # All segments are shuffled for this join; most belong to no name that is sought, so what follows is small.
+    held = stored(found.join(names.withColumnRenamed("doc", "chosen"), ["anchor", "name"]), "held")
+    whole = held.where("repeated").select("doc", "first", "last")
+    wanted = held.where("names is not null and doc = chosen").groupBy("anchor", "name").agg(
         F.min(F.struct("doc", "first", "last")).alias("at"), F.first("times").alias("times"), F.first("names").alias("names"))
     wanted = wanted.select("at.*", "anchor", "times", "names")
     few = bring_texts(wanted.where(F.col("names") <= GROUP_SEGMENTS), texts, length)
