@@ -138,48 +138,43 @@ def subgraph_by_vertices(g: Graph, predicate: Column) -> Graph:
     return Graph(kept, edges)
 
 
-def _fingerprint(df: DataFrame, *cols: str) -> tuple:
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
-    return (row["n"], row["h"])
+def _merged(edges: DataFrame) -> DataFrame:
+    """``(v, into)``: for every vertex of ``edges(src, dst)``, a vertex of its weakly
+    connected component, which is the same one for the whole component.
+
+    In each round a vertex merges into the first one among its neighbours and itself,
+    in an order that is random and new each time (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Only edges between merged vertices go on
+    to the next round. Even a path loses half of its vertices in a round and dense groups
+    lose nearly all, so the first round is most of the work.
+    """
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        order = lambda c: F.xxhash64(F.lit(len(steps)), c)
+        ways = edges.select(F.explode(F.array(F.struct(F.col("src").alias("v"), F.col("dst").alias("to")),
+                                              F.struct(F.col("dst").alias("v"), F.col("src").alias("to")))).alias("e")).select("e.*")
+        near = ways.groupBy("v").agg(F.min_by("to", order(F.col("to"))).alias("to"))
+        step = _cut(near.select("v", F.when(order(F.col("v")) < order(F.col("to")), F.col("v")).otherwise(F.col("to")).alias("into")))
+        for end in ("src", "dst"):
+            edges = edges.join(step.select(F.col("v").alias(end), F.col("into").alias(f"{end}_into")), end)
+        low, high = F.least("src_into", "dst_into"), F.greatest("src_into", "dst_into")
+        edges = _cut(edges.where("src_into != dst_into").select(low.alias("src"), high.alias("dst")).distinct())
+        steps.append(step)
+    if not steps:
+        return edges.select(F.col("src").alias("v"), F.col("dst").alias("into"))
+    merged = steps.pop()
+    while steps:
+        later = merged.select(F.col("v").alias("into"), F.col("into").alias("last"))
+        merged = steps.pop().join(later, "into", "left").select("v", F.coalesce("last", "into").alias("into"))
+    return merged
 
 
 def connected_components(g: Graph) -> DataFrame:
-    """``(id, component)``: the smallest id in each vertex's weakly connected
-    component.
-
-    Alternating large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) on the de-duplicated undirected
-    edge set stored as ``(hi, lo)`` with ``hi > lo``. The rounds shrink every
-    component to a star around its smallest id in O(log^2 n) rounds; the loop
-    ends when a round leaves the edge set unchanged.
-    """
-    e = (g.edges.where(F.col("src") != F.col("dst"))
-         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-         .distinct())
-    e = _cut(e)
-    last = _fingerprint(e, "hi", "lo")
-    while True:
-        # m(u): smallest of u and its smaller neighbours.
-        m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-        # Large star: link every larger neighbour of u to m(u).
-        large = (e.join(m.withColumnRenamed("hi", "lo"), "lo", "left")
-                 .select("hi", F.coalesce("m", "lo").alias("lo")).distinct())
-        large = _cut(large)
-        m2 = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        # Small star: link u and its smaller neighbours to m(u).
-        linked = large.join(m2, "hi")
-        small = (linked.where(F.col("lo") != F.col("m")).select(
-                     F.col("lo").alias("hi"), F.col("m").alias("lo"))
-                 .union(m2.select("hi", F.col("m").alias("lo")))
-                 .distinct())
-        small = _cut(small)
-        now = _fingerprint(small, "hi", "lo")
-        e = small
-        if now == last:
-            break
-        last = now
-    comp = e.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
+    """``(id, component)``: the smallest id in each vertex's weakly connected component."""
+    low, high = F.least("src", "dst"), F.greatest("src", "dst")
+    merged = _cut(_merged(_cut(g.edges.where(F.col("src") != F.col("dst")).select(low.alias("src"), high.alias("dst")).distinct())))
+    smallest = merged.groupBy("into").agg(F.min("v").alias("component"))
+    comp = merged.join(smallest, "into").select(F.col("v").alias("id"), "component")
     return (g.vertices.select("id").join(comp, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
@@ -255,7 +250,11 @@ def strongly_connected_components(g: Graph) -> DataFrame:
     """``(id, component)``: the smallest id among vertices mutually reachable
     with each vertex along edge direction; run to convergence.
 
-    First the graph is made smaller, as long as that removes a quarter of it:
+    Vertices with edges in both directions between them share a component, so all
+    that such pairs connect becomes one vertex at once; in graphs where most edges
+    are returned, little else is left.
+
+    Then the graph is made smaller, as long as that removes a quarter of it:
     vertices without incoming or without outgoing edges are components of their
     own, and a chain of vertices with one edge in and one out becomes one edge.
     Such a chain belongs to a component if both of its ends are in that one. In
@@ -267,13 +266,21 @@ def strongly_connected_components(g: Graph) -> DataFrame:
     with the logarithm of their size.
     """
     ids = g.vertices.select("id").distinct()
-    for seed in itertools.count():  # a seed under which no two ids have the same hash
-        v = lambda c: F.xxhash64(F.lit(seed), F.col(c).cast("bigint"))
-        names = _cut(ids.select("id", v("id").alias("v")))
-        if names.groupBy("v").count().where("count > 1").isEmpty():
-            break
-    edges = g.edges.where(F.col("src") != F.col("dst")).select(v("src").alias("src"), v("dst").alias("dst")).distinct()
-    edges = _cut(_among(edges, names.select("v")))
+    pairs = g.edges.where(F.col("src") != F.col("dst")).groupBy(
+        F.least("src", "dst").cast("bigint").alias("low"), F.greatest("src", "dst").cast("bigint").alias("high")).agg(
+        F.max(F.col("src") < F.col("dst")).alias("up"), F.max(F.col("src") > F.col("dst")).alias("down"))
+    pairs = _cut(pairs)
+    returned = pairs.where("up and down").select(F.col("low").alias("src"), F.col("high").alias("dst"))
+    merged = _merged(_cut(_among(returned, ids.select(F.col("id").alias("v")))))
+    # The hash of a single long is a bijection, so different vertices keep different names.
+    names = _cut(ids.join(merged.withColumnRenamed("v", "id"), "id", "left").select(
+        "id", F.xxhash64(F.coalesce("into", "id").cast("bigint")).alias("v")))
+    edges = pairs.where("not (up and down)").select(
+        F.when(F.col("up"), F.col("low")).otherwise(F.col("high")).alias("src"),
+        F.when(F.col("up"), F.col("high")).otherwise(F.col("low")).alias("dst"))
+    for end in ("src", "dst"):
+        edges = edges.join(names.select(F.col("id").alias(end), F.col("v").alias(f"{end}_v")), end)
+    edges = _cut(edges.where("src_v != dst_v").select(F.col("src_v").alias("src"), F.col("dst_v").alias("dst")).distinct())
     found: list[DataFrame] = []  # (v, component); vertices in none of these are on their own
     folded: list[DataFrame] = []
     size, before = edges.count(), None

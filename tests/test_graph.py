@@ -172,6 +172,15 @@ def test_strong_components_of_random_graphs(spark):
     assert got == {v: min(w for w in seen if v in reach[w]) for v, seen in reach.items()}
 
 
+def test_returned_edges_join_vertices_at_once(spark, monkeypatch):
+    monkeypatch.setattr(G, "_propagate_min", None)
+    groups = [[10, 11, 12, 13], [3, 4, 5, 6, 7]]
+    edges = [(a, b) for group in groups for a in group for b in group] + [(13, 3), (7, 20), (20, 21), (21, 5)]
+    got = {r.id: r.component for r in G.strongly_connected_components(
+        G.build_graph(spark.createDataFrame(edges, "src bigint, dst bigint"))).collect()}
+    assert got == {v: min(group) for group in ([10, 11, 12, 13], [3, 4, 5, 6, 7, 20, 21]) for v in group}
+
+
 def test_top_pagerank_equals_a_direct_solution(spark, sf001, tables):
     _, links, ids = tables
     place = {v: i for i, v in enumerate(ids)}
