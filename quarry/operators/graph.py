@@ -19,6 +19,7 @@ import itertools
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,14 @@ from quarry.session import checkpoint_root, scratch_path
 
 def _pinned(df: DataFrame, *keys: str) -> DataFrame:
     """A static input of an iterative job: checkpointed (short plan, nothing
-    to recompute), hash-partitioned on ``keys`` and cached, so every round
-    joins it in place on ``keys`` without planning or shuffling it again."""
+    to recompute), hash-partitioned and sorted on ``keys`` and cached, so every round
+    joins it in place on ``keys`` without planning, shuffling or sorting it again."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pinned = _cut(df).repartition(parts, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    pinned = _cut(df).repartition(parts, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
 
 
-WAITING = 10  # a vertex whose rank is to change by less than this part of the tolerance waits
-
-
 class Graph(NamedTuple):
     vertices: DataFrame
     edges: DataFrame
@@ -316,6 +314,27 @@ def strongly_connected_components(g: Graph) -> DataFrame:
     return named.join(first, "group").select(F.col("id").cast("bigint"), F.col("component").cast("bigint"))
 
 
+def _best_steps(table: DataFrame, steps: list[str], least: float) -> list[float]:
+    """How much of each step to take so that the change still due becomes smallest.
+
+    A vertex counts by the inverse of its rank, which is ``least`` or more. In that measure a round of sending shrinks
+    the changes of any graph, so the best mix shrinks them too, at least as much as
+    plain rounds do. Only the sums of products reach the driver.
+    """
+    rank = reduce(Column.__add__, map(F.col, ["rank", *steps]))
+    weight = F.lit(1.0) / F.greatest(rank, F.lit(least))
+    drops = [F.col(a) - F.col(b) for a, b in itertools.pairwise(steps)]
+    columns = [F.col(steps[0]), *drops]
+    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
+    sums = table.agg(*(F.sum(weight * columns[i] * columns[j]).alias(f"s{i}_{j}") for i, j in pairs)).first()
+    products = np.zeros((len(columns), len(columns)))
+    for (i, j), value in zip(pairs, sums, strict=True):
+        products[i, j] = products[j, i] = value
+    scale = np.sqrt(np.diag(products))[1:]
+    scale[scale == 0] = 1.0
+    return (np.linalg.lstsq(products[1:, 1:] / np.outer(scale, scale), products[1:, 0] / scale)[0] / scale).tolist()
+
+
 def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
              max_iter: int | None = None, rounds_per_cut: int = 8,
              normalize: bool = False) -> DataFrame:
@@ -325,15 +344,14 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
     ``normalize`` scales the ranks to sum to the number of vertices.
 
     Every vertex starts at rank 1 and has a ``due`` change, by which the formula
-    differs from its rank. In a round, vertices add their change to their rank
-    and send their neighbours the shares of it. It ends when no change exceeds
-    ``tol`` (or after ``max_iter`` rounds, rounded up to whole blocks), which
-    leaves each rank within ``tol / reset`` of itself from the fixed point.
-
-    ``rounds_per_cut`` rounds form a block, a linear plan between checkpoints. As
-    soon as fewer than half of the vertices still move, a block takes only those
-    and their edges, so late rounds are cheap. All others collect what they are
-    sent for the next block.
+    differs from its rank. In a round, vertices send their neighbours the shares of
+    their change, which gives the changes of the next round. ``rounds_per_cut``
+    rounds form a block, a linear plan between written tables that keeps the changes
+    of each round. Adding all of them to the ranks would be plain iteration; the block
+    adds the mix of them that leaves the least change due (the minimal residual method,
+    GMRES), which takes far fewer rounds. It ends when no change exceeds ``tol`` (or
+    after ``max_iter`` rounds, rounded up to whole blocks), which leaves each rank
+    within ``tol / reset`` of itself from the fixed point.
 
     Edges are cached, partitioned by source. A source with more than one
     partition's even share of all edges is salted by destination over as many
@@ -353,56 +371,37 @@ def pagerank(g: Graph, tol: float = 1e-4, reset: float = 0.15,
         shares = shares.join(F.broadcast(hot), "src", "left").select(
             "src", "dst", "share", F.pmod(F.xxhash64("dst"), F.coalesce("_salts", F.lit(1))).alias("salt"))
     keys = ["src", "salt"] if salting else ["src"]
-    shares = _pinned(shares, *keys)
-
-    def with_self(edges: DataFrame, senders: DataFrame | None) -> DataFrame:
-        """``edges`` and a row from each vertex to itself that brings its state along. ``sends`` is null on edges."""
-        if senders is None:
-            own = g.vertices.select("id").distinct().select(F.col("id").alias("src"), F.lit(True).alias("sends"))
-        else:
-            own = edges.select(F.col("dst").alias("src"), F.lit(False).alias("sends")).union(
-                senders.select("src", F.lit(True))).groupBy("src").agg(F.max("sends").alias("sends"))
-        own = own.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"),
-                         *([F.lit(0).cast("bigint").alias("salt")] if salting else []), "sends")
-        return edges.withColumn("sends", F.lit(None).cast("boolean")).unionByName(own)
-
-    def send(state: DataFrame, edges: DataFrame) -> DataFrame:
+    # A row without a share, from each vertex to itself, brings its state along.
+    own = g.vertices.select("id").distinct().select(
+        F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"),
+        *([F.lit(0).cast("bigint").alias("salt")] if salting else []))
+    edges = _pinned(shares.unionByName(own), *keys)
+
+    def send(state: DataFrame, last: str, new: str) -> DataFrame:
+        """``state(src, rank, ...)`` with the changes that the changes ``last`` cause."""
+        kept = state.columns[1:]
         if salting:
             copies = F.sequence(F.lit(0).cast("bigint"), F.coalesce("_salts", F.lit(1)) - 1)
-            state = state.join(F.broadcast(hot), "src", "left").select("src", "rank", "due", F.explode(copies).alias("salt"))
-        own, pays = F.col("sends").isNotNull(), F.coalesce("sends", F.lit(False))
-        kept = F.when(own, F.col("rank")).otherwise(0.0) + F.when(pays, F.col("due")).otherwise(0.0)
-        passed = F.when(own & ~pays, F.col("due")).otherwise(F.col("due") * F.col("share"))
+            state = state.join(F.broadcast(hot), "src", "left").select("src", *kept, F.explode(copies).alias("salt"))
         return edges.join(state, keys).groupBy(F.col("dst").alias("src")).agg(
-            F.sum(kept).alias("rank"), F.sum(passed).alias("due"))
+            *(F.sum(F.when(F.col("share").isNull(), F.col(c)).otherwise(0.0)).alias(c) for c in kept),
+            F.coalesce(F.sum(F.col(last) * F.col("share")), F.lit(0.0)).alias(new))
 
-    everywhere = _pinned(with_self(shares, None), *keys)
-    state = _cut(everywhere.groupBy(F.col("dst").alias("src")).agg(
-        F.lit(1.0).alias("rank"), (F.sum("share") + (reset - 1.0)).alias("due")))
+    steps = [f"due{i}" for i in range(rounds_per_cut + 1)]
+    state = _cut(edges.groupBy(F.col("dst").alias("src")).agg(
+        F.lit(1.0).alias("rank"), (F.coalesce(F.sum("share"), F.lit(0.0)) + (reset - 1.0)).alias("due0")))
     rounds = 0
-    while True:
-        change = F.abs("due")
-        size = state.agg(F.count(F.lit(1)).alias("all"), F.count_if(change > tol).alias("open"),
-                         F.count_if(change > tol / WAITING).alias("sending")).first()
-        if not size.open or (max_iter is not None and rounds >= max_iter):
-            break
-        few = 2 * size.sending < size["all"]
-        sending, edges = state, everywhere
-        if few:
-            sending = state.where(change > tol / WAITING)
-            edges = _pinned(with_self(shares.join(sending.select("src"), "src", "left_semi"), sending), *keys)
-        for _ in range(rounds_per_cut):
-            sending = send(sending, edges)
-        if few:
-            sending = state.where(change <= tol / WAITING).unionByName(sending).groupBy("src").agg(
-                F.sum("rank").alias("rank"), F.sum("due").alias("due"))
-        state = _cut(sending)
+    while (state.agg(F.max(F.abs("due0"))).first()[0] or 0.0) > tol and (max_iter is None or rounds < max_iter):
+        for last, new in itertools.pairwise(steps):
+            state = send(state, last, new)
+        state = _cut(state)
+        taken = list(zip(_best_steps(state, steps, reset), itertools.pairwise(steps)))
+        state = state.select(
+            "src", reduce(Column.__add__, (F.col(a) * part for part, (a, _) in taken), F.col("rank")).alias("rank"),
+            reduce(Column.__sub__, ((F.col(a) - F.col(b)) * part for part, (a, b) in taken), F.col("due0")).alias("due0"))
         rounds += rounds_per_cut
-        if few:
-            edges.unpersist()
-    shares.unpersist()
-    everywhere.unpersist()
-    ranks = state.select(F.col("src").alias("id"), (F.col("rank") + F.col("due")).alias("rank"))
+    edges.unpersist()
+    ranks = state.select(F.col("src").alias("id"), (F.col("rank") + F.col("due0")).alias("rank"))
     if normalize:
         mean = ranks.agg(F.avg("rank")).first()[0]
         ranks = ranks.select("id", (F.col("rank") / (mean or 1.0)).alias("rank"))

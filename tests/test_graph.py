@@ -181,6 +181,23 @@ def test_returned_edges_join_vertices_at_once(spark, monkeypatch):
     assert got == {v: min(group) for group in ([10, 11, 12, 13], [3, 4, 5, 6, 7, 20, 21]) for v in group}
 
 
+def test_pagerank_takes_few_rounds(spark, monkeypatch):
+    tables = []
+    cut = G._cut
+    monkeypatch.setattr(G, "_cut", lambda df: tables.append(df) or cut(df))
+    # Groups of five in a line, with a one-way ring beside them.
+    edges = [(a, b) for k in range(12) for a in range(5 * k, 5 * k + 6) for b in range(5 * k, 5 * k + 6) if a != b]
+    edges += [(100 + i, 100 + (i + 1) % 30) for i in range(30)] + [(100, 0), (115, 100)]
+    ids = sorted({v for e in edges for v in e})
+    sent, out = np.zeros((len(ids), len(ids))), collections.Counter(a for a, _ in edges)
+    for a, b in edges:
+        sent[ids.index(b), ids.index(a)] += 0.85 / out[a]
+    want = dict(zip(ids, np.linalg.solve(np.eye(len(ids)) - sent, np.full(len(ids), 0.15)), strict=True))
+    got = {r.id: r["rank"] for r in G.pagerank(G.build_graph(spark.createDataFrame(edges, "src bigint, dst bigint"))).collect()}
+    assert got.keys() == want.keys() and all(abs(got[v] / want[v] - 1) < 1e-3 for v in ids)
+    assert len(tables) < 10
+
+
 def test_top_pagerank_equals_a_direct_solution(spark, sf001, tables):
     _, links, ids = tables
     place = {v: i for i, v in enumerate(ids)}
