@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, contamination, line_templates, near_duplicates, toxicity
-from quarry.session import scratch_path
+from quarry.session import arrow_batches, scratch_path
 
 REJECTED = 0.5  # toxicity from which a document goes
+BATCH_BYTES = 4 << 20  # of texts and token ids that go to a Python worker at once
 
 
 def unused(docs: DataFrame, name: str) -> str:
@@ -73,11 +74,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, checked by decoding them again."""
-    path = bpe.vocabulary_path()
-    coded = bpe.decode(bpe.encode(docs, path), path)
+    path, folder = bpe.vocabulary_path(), scratch_path(spark, "token-ids")
+    coded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), path), path)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                        same.alias("decodes_to_text"))
+    # Each core runs a worker for encoding and one for decoding, and all of them hold whole batches.
+    with arrow_batches(spark, BATCH_BYTES):
+        coded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
+                     same.alias("decodes_to_text")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def with_length(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import heapq
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ from quarry.llm.flat_text import RangeHash, add_columns, gather, lists, texts
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 KNOWN_WORDS = 150_000  # distinct pre-tokens that a Python worker remembers
-DECODED_IDS = 1 << 19  # ids that are turned into text at once
+# Encoding and decoding workers run side by side on each core, so both work in small steps.
+PIECE_BYTES = 1 << 18  # text that is encoded at once
+MERGED_BYTES = 1 << 16  # new pre-tokens that are merged at once
+DECODED_IDS = 1 << 17  # ids that are turned into text at once
 WordEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 CONTRACTED = ("s", "t", "m", "d", "re", "ve", "ll")
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
@@ -53,9 +57,12 @@ def byte_symbols() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Ids, merge ranks and bytes of each id, read from a tokenizer file."""
+    """Ids, merge ranks and bytes of each id, read from a tokenizer file.
 
-    def __init__(self, text: str):
+    Decoding needs no ``merges``.
+    """
+
+    def __init__(self, text: str, merges: bool = True):
         parts = json.loads(text)
         to_byte, ids = byte_symbols(), parts["model"]["vocab"]
         self.special = {x["content"]: x["id"] for x in parts["added_tokens"]}
@@ -72,12 +79,18 @@ class Vocabulary:
         self.start = np.cumsum(self.length) - self.length
         self.content = np.frombuffer(b"".join(content), np.uint8)
         self.merges: dict[int, tuple[int, int]] = {}
-        for rank, pair in enumerate(parts["model"]["merges"]):
+        for rank, pair in enumerate(parts["model"]["merges"] if merges else ()):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left] << 32 | ids[right]] = (rank, ids[left + right])
 
     def encode_words(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words together, and how many each word has."""
+        group = np.cumsum(end - start) // MERGED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(start)]
+        ids, counts = zip(*(self.merge_words(raw, start[a:b], end[a:b]) for a, b in pairwise(cuts)), strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def merge_words(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         length = end - start
         # A separator of -1 after each word keeps pairs from crossing words.
         stride = np.cumsum(length + 1)
@@ -134,11 +147,15 @@ class Vocabulary:
 def character_classes() -> np.ndarray:
     """Letter, number, white space or other, for every code point."""
     classes = np.full(0x110000, OTHER, np.uint8)
-    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for m in regex.finditer(pattern, text):
-            low, high = ord(m[0][0]), ord(m[0][-1]) + 1
-            classes[low:high] = kind
+    patterns = [(kind, regex.compile(p)) for kind, p in (
+        (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+"))]
+    # Block by block, as a string of all characters would take more memory than the rest of a worker's tables.
+    for first in range(0, 0x110000, 0x800):
+        if not 0xD800 <= first < 0xE000:
+            text = "".join(map(chr, range(first, first + 0x800)))
+            for kind, pattern in patterns:
+                for m in pattern.finditer(text):
+                    classes[first + m.start():first + m.end()] = kind
     return classes
 
 
@@ -193,11 +210,12 @@ class Encoder:
 
     ``encode_words`` takes bytes with the start and end of each word, and
     returns the ids of all words and how many each has. ``special`` holds the
-    strings that are one id wherever they stand in a text.
+    strings that are one id wherever they stand in a text. Each of the
+    ``known_words`` that it remembers takes about 40 bytes.
     """
 
-    def __init__(self, encode_words: WordEncoder, special: dict[str, int]):
-        self.encode_words = encode_words
+    def __init__(self, encode_words: WordEncoder, special: dict[str, int], known_words: int = KNOWN_WORDS):
+        self.encode_words, self.known_words = encode_words, known_words
         self.special = {k.encode(): v for k, v in special.items()}
         self.forget()
 
@@ -222,7 +240,7 @@ class Encoder:
             start = np.delete(start, slice(*np.searchsorted(start, [a + 1, b])))
         end = np.append(start[1:], len(raw))
         names, sample, which = np.unique(RangeHash(raw).of_words(start, end), return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.known_words:
             self.forget()
         place, found = self.find(names)
         if not found.all():
@@ -252,10 +270,15 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def _indexed_encoder(vocabulary: str) -> tuple[Vocabulary, Encoder]:
+def _indexed_encoder(vocabulary: str) -> Encoder:
     """One encoder per Python worker, so that later tasks know the words of earlier ones."""
     words = Vocabulary(vocabulary)
-    return words, Encoder(words.encode_words, words.special)
+    return Encoder(words.encode_words, words.special)
+
+
+@functools.lru_cache(maxsize=2)
+def _decoder(vocabulary: str) -> Vocabulary:
+    return Vocabulary(vocabulary, merges=False)
 
 
 def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -267,10 +290,10 @@ def encode(docs: DataFrame, vocabulary_file: str, text: str = "text", ids: str =
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
     def make():
-        encoder = _indexed_encoder(shared.value)[1]
+        encoder = _indexed_encoder(shared.value)
         return lambda raw, at: [lists(*encoder.encode(raw, at))]
 
-    return add_columns(docs, text, [StructField(ids, ArrayType(IntegerType()))], make)
+    return add_columns(docs, text, [StructField(ids, ArrayType(IntegerType()))], make, PIECE_BYTES)
 
 
 def decode(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -283,7 +306,7 @@ def decode(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids", text:
     place, schema = docs.columns.index(ids), StructType([*docs.schema.fields, StructField(text, StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _indexed_encoder(shared.value)[0]
+        words = _decoder(shared.value)
         for batch in batches:
             column = batch.column(place).fill_null([])
             ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])

@@ -126,8 +126,9 @@ def spans_of(in_word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def add_columns(docs: DataFrame, source: str, fields: list[StructField],
-                make: Callable[[], Callable[[np.ndarray, np.ndarray], list[pa.Array]]]) -> DataFrame:
-    """``docs`` with columns computed from the text column ``source``, piece by piece.
+                make: Callable[[], Callable[[np.ndarray, np.ndarray], list[pa.Array]]],
+                size: int = PIECE_BYTES) -> DataFrame:
+    """``docs`` with columns computed from the text column ``source``, in pieces of about ``size`` bytes.
 
     ``make`` is called once per task and returns a function from a piece's
     bytes and row offsets to one array per field. Columns of ``docs`` that
@@ -141,7 +142,7 @@ def add_columns(docs: DataFrame, source: str, fields: list[StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for first, last, raw, at in pieces(batch.column(place)):
+            for first, last, raw, at in pieces(batch.column(place), size):
                 part = batch.slice(first, last - first).columns
                 if extra:
                     del part[place]

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder below the checkpoint root for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/quarry-out/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Jobs started inside send batches of about ``size`` bytes to Python workers; the session's own limit returns after."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,5 +1,7 @@
 """Encoding, decoding and storing token ids, held against the tokenizers library."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +62,16 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, vocabulary, tmp_dir):
     assert bpe.decode(coded.limit(0), vocabulary).isEmpty()
     token_store.write_tokens(odd_docs.limit(0), vocabulary, f"{tmp_dir}/empty")
     assert token_store.read_tokens(spark, f"{tmp_dir}/empty").isEmpty()
+
+
+def test_encoding_takes_little_memory(vocabulary, chance):
+    words = bpe.Vocabulary(bpe.read_vocabulary(vocabulary))
+    raw = np.array(chance.choices(range(97, 123), k=1 << 19), np.uint8)
+    start = np.arange(0, len(raw), 8)
+    tracemalloc.start()
+    try:
+        bpe.character_classes.__wrapped__()
+        words.encode_words(raw, start, start + 8)
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
