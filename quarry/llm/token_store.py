@@ -37,6 +37,7 @@ from quarry.session import scratch_path
 
 BLOCK_IDS = 1 << 14
 CHUNK_IDS = 1 << 18
+KNOWN_WORDS = 1_000_000  # distinct pre-tokens that a Python worker remembers; the library is slow on rare ones
 CHUNKS = ("part int, chunk int, doc_ids array<bigint>, doc_tokens array<bigint>, plane_bits int, "
           "block_ids int, block_planes array<int>, planes array<int>, payload binary")
 
@@ -102,7 +103,8 @@ def library_encoder(vocabulary: str) -> Encoder:
         return (np.fromiter((i for x in found for i in x), np.int64),
                 np.fromiter(map(len, found), np.int64, len(found)))
 
-    return Encoder(encode_words, {x.content: i for i, x in tokenizer.get_added_tokens_decoder().items()})
+    return Encoder(encode_words, {x.content: i for i, x in tokenizer.get_added_tokens_decoder().items()},
+                   KNOWN_WORDS)
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, *, doc_id: str = "doc_id", text: str = "text",

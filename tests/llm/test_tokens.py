@@ -75,3 +75,17 @@ def test_encoding_takes_little_memory(vocabulary, chance):
         assert tracemalloc.get_traced_memory()[1] < 32 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_rare_words_are_encoded_once(vocabulary):
+    encoder, met = token_store.library_encoder.__wrapped__(bpe.read_vocabulary(vocabulary)), []
+
+    def encode_words(raw, start, end):
+        met.append(len(start))
+        return np.zeros(len(start), np.int64), np.ones(len(start), np.int64)
+
+    encoder.encode_words = encode_words
+    for first in [*range(0, 400_000, 100_000)] * 2:
+        raw = np.frombuffer("".join(f" {i}" for i in range(first, first + 100_000)).encode(), np.uint8)
+        encoder.encode(raw, np.array([0, len(raw)]))
+    assert sum(met) == 400_000
