@@ -77,13 +77,16 @@ def shared_leaves(docs: DataFrame, key: str, text: str, min_kinds: int) -> DataF
     rows = docs.select(key, F.explode(F.array_distinct(F.split(text, "\n"))).alias("text")).where("trim(text) != ''").select(
         key, F.xxhash64("text").alias("line"), indented.alias("indented"), single_spaced(F.col("text")).alias("words"))
     size, start = occurrences(F.col("words"), " ") + 1, F.split(F.substring_index("words", " ", LEADING), " ")
-    rows = rows.select("*", is_source_code(F.col("words"), F.col("indented")).alias("code")).select(
+    path = scratch_path(docs.sparkSession, "lines")
+    rows.select("*", is_source_code(F.col("words"), F.col("indented")).alias("code")).select(
         key, "line", "words", "code",
-        F.xxhash64("code", size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf"))
+        F.xxhash64("code", size, *(generalised(F.get(start, F.lit(i))) for i in range(LEADING))).alias("leaf")
+    ).write.parquet(f"{path}/all")
+    rows = docs.sparkSession.read.parquet(f"{path}/all").where("not code")
     # Fewer lines than documents asked for can't do; the documents are counted for the templates.
-    # Source code has leaves of its own, which count nothing: a filter would work out ``words`` again for each condition.
-    shared = rows.groupBy("leaf").agg(F.count_if(~F.col("code")).alias("n")).where(F.col("n") >= min_kinds)
-    return rows.join(shared, "leaf").select(key, "line", "leaf", "n", F.split("words", " ").alias("tokens"))
+    # They are written too: where they turn out few, the join needn't shuffle all lines.
+    rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_kinds).write.parquet(f"{path}/shared")
+    return rows.join(docs.sparkSession.read.parquet(f"{path}/shared"), "leaf").select(key, "line", "leaf", "n", F.split("words", " ").alias("tokens"))
 
 
 def line_templates(rows: DataFrame, key: str, min_kinds: int) -> DataFrame:
@@ -100,16 +103,21 @@ def line_templates(rows: DataFrame, key: str, min_kinds: int) -> DataFrame:
         constants = F.slice(F.filter(fields[-1], lambda t: t != VARIABLE), 1, OPENING)
         return F.struct(F.xxhash64(*fields).alias("template"), F.array_join(constants, " ").alias("opening"))
 
-    def template(constant: str, first: int) -> Column:
+    def fields(constant: str) -> Column:
+        return F.transform("tokens", lambda t, i: F.when(F.array_contains(constant, F.xxhash64(i, t)), generalised(t))
+                           .otherwise(F.lit(VARIABLE)))
+
+    def template(fields: str, first: int) -> Column:
         """The line's template, or null if it is short or mostly variable from its token ``first`` on."""
-        fields = F.transform("tokens", lambda t, i: F.when(F.array_contains(constant, F.xxhash64(i, t)), generalised(t))
-                             .otherwise(F.lit(VARIABLE)))
         known = F.filter(fields, lambda t, i: (i >= first) & (t != VARIABLE))
         fixed = F.size(known) >= CONSTANT_SHARE * (F.size("tokens") - first)
-        return F.when((F.size("tokens") > LEADING) & fixed, named("leaf", fields))
+        return F.when((F.size("tokens") > LEADING) & fixed, named("leaf", F.col(fields)))
 
-    templates = F.array(F.coalesce(template("frequent", 0), named("tokens")), template("usual", LEADING))
-    return rows.join(constant, "leaf", "left").select(key, "line", F.explode(F.array_distinct(templates)).alias("t")).where(
+    # Columns of their own, so that each is worked out once and not for every use.
+    parsed = rows.join(constant, "leaf", "left").select(
+        key, "line", "leaf", "tokens", fields("frequent").alias("frequent"), fields("usual").alias("usual"))
+    templates = F.array(F.coalesce(template("frequent", 0), named(F.col("tokens"))), template("usual", LEADING))
+    return parsed.select(key, "line", F.explode(F.array_distinct(templates)).alias("t")).where(
         "t is not null").select(key, "line", "t.*")
 
 

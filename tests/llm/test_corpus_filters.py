@@ -117,6 +117,18 @@ def test_source_code_stays(spark):
     assert {(r.doc_id, r.text) for r in found.collect()} == set(docs)
 
 
+def test_texts_are_cut_into_lines_once(spark):
+    cut = spark.sparkContext.accumulator(0)
+
+    def counted(i):
+        cut.add(1)
+        return f"line {i} of a text"
+
+    docs = spark.range(20).select("id", F.udf(counted, "string")("id").alias("text"))
+    assert line_templates.shared_leaves(docs, "id", "text", 10).count() == 20
+    assert cut.value == 20
+
+
 def test_columns_may_have_any_name(spark):
     names = ["doc_id", "text", "recurring", "kept_lines", "line_template_key", "key", "doc", "a.b"]
     rows = [(i, f"w{i} x{i} y{i} z{i}\nAll rights reserved.", *"abcdef") for i in range(20)]
