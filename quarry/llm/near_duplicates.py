@@ -30,13 +30,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from quarry.llm.flat_text import RangeHash, add_columns, lists, lower_ascii, mix, spans_of
+from quarry.llm.flat_text import RangeHash, add_columns, lists, lower_ascii, mix, pieces, spans_of
 from quarry.operators.graph import Graph, connected_components
-from quarry.session import scratch_path
+from quarry.session import brief_shuffles, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
@@ -98,8 +98,7 @@ def rows_of_bytes(table: np.ndarray, filled: np.ndarray) -> pa.Array:
 
 
 SKETCH = [StructField("n_shingles", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType()),
-          StructField("sketch", BinaryType()), StructField("bands", BinaryType()),
-          StructField("band_keys", ArrayType(LongType()))]
+          StructField("sketch", BinaryType()), StructField("bands", ArrayType(LongType()))]
 
 
 def _sketch_piece(raw: np.ndarray, at: np.ndarray) -> list[pa.Array]:
@@ -113,7 +112,7 @@ def _sketch_piece(raw: np.ndarray, at: np.ndarray) -> list[pa.Array]:
     names = [pa.array((mix(x[cut[1:]] - x[cut[:-1]])).view(np.int64)) for x in sums]
     keyed = np.concatenate([[0], np.cumsum(filled * BANDS)])
     return [pa.array(sizes, pa.int64()), *names, rows_of_bytes((sign & 0xFF).astype(np.uint8), filled),
-            rows_of_bytes(keys, filled), lists(keys.reshape(-1).view(np.int64), keyed)]
+            lists(keys.reshape(-1).view(np.int64), keyed)]
 
 
 @functools.lru_cache(maxsize=8)
@@ -149,21 +148,30 @@ def table(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "set_of_a"), "a").join(sets.toDF("b", "set_of_b"), "b")
+def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for _, _, raw, at in pieces(texts):
+        sets, cut = shingle_sets(raw, at)
+        yield from np.split(sets, cut[1:-1])
+
+
+def confirm(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough.
+
+    Texts travel to the pairs, not sets: these are larger and don't compress.
+    """
+    both = pairs.join(texts.toDF("a", "text_of_a"), "a").join(texts.toDF("b", "text_of_b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for i in range(len(batch)):
-                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), np.uint64) for k in (2, 3))
+            for i, (x, y) in enumerate(zip(sets_of(batch.column(2)), sets_of(batch.column(3)), strict=True)):
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 if 100 * shared >= similarity * (len(x) + len(y) - shared):
                     kept.append(i)
             yield batch.select([0, 1]).take(pa.array(kept, pa.int64()))
 
-    return both.select("a", "b", "set_of_a", "set_of_b").mapInArrow(run, "a bigint, b bigint").distinct()
+    return both.select("a", "b", "text_of_a", "text_of_b").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
@@ -204,7 +212,8 @@ def pairs_between_groups(members: DataFrame, classes: DataFrame, similarity: int
             for r in range(len(batch)):
                 band, i, j = (batch.column(k)[r].as_py() for k in range(3))
                 node, group, own = (batch.column(k)[r].values.to_numpy() for k in (3, 4, 5))
-                sketch, bands = table(batch.column(6)[r].values, np.uint8), table(batch.column(7)[r].values, np.uint64)
+                sketch = table(batch.column(6)[r].values, np.uint8)
+                bands = batch.column(7)[r].values.flatten().to_numpy().reshape(-1, BANDS)
                 apart = group[:, None] != group[None]
                 apart &= node[:, None] < node[None] if i == j else (own[:, None] == i) & (own[None] == j)
                 x, y = np.nonzero(apart)
@@ -229,35 +238,37 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = stored(add_columns(texts, "text", SKETCH, lambda: _sketch_piece).drop("text"), "sketches")
     equal = ["set_a", "set_b"]
-    lowest = rows.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("node")).where("node is not null")
-    lowest = stored(lowest, "classes")
-    classes = stored(rows.join(lowest, equal).where("doc_id = node").dropDuplicates(["node", *equal]), "representatives")
-
-    spread = classes.select("node", F.posexplode("band_keys").alias("band", "bucket"))
-    buckets = spread.groupBy("bucket", "band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where(
-        "pivot < last").drop("last")
-    members = stored(spread.join(buckets, ["bucket", "band"]), "members")
-    nodes = members.select("node").distinct()
-
-    def sets_piece(raw: np.ndarray, at: np.ndarray) -> list[pa.Array]:
-        sets, cut = shingle_sets(raw, at)
-        return [pa.array([sets[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())]
-
-    compared = texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi").distinct()
-    sets = stored(add_columns(compared, "text", [StructField("shingles", BinaryType())], lambda: sets_piece).select(
-        "doc_id", "shingles"), "sets")
-
-    stars = members.where("node > pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirm(likely_pairs(stars, classes, similarity), sets, similarity), "links")
-    groups = connected_components(Graph(nodes.toDF("id"), links.toDF("src", "dst"))).toDF("node", "component")
-    between = pairs_between_groups(members.join(groups, "node"), classes, similarity)
-    more = stored(confirm(between, sets, similarity), "more-links")
-    edges = links.union(more).toDF("src", "dst")
-    groups = connected_components(Graph(nodes.toDF("id"), edges)).toDF("node", "component")
+    with brief_shuffles(spark):
+        rows = stored(add_columns(texts, "text", SKETCH, lambda: _sketch_piece).drop("text"), "sketches")
+        lowest = rows.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("node")).where("node is not null")
+        lowest = stored(lowest, "classes")
+
+        def representatives(named: DataFrame, *columns: str) -> DataFrame:
+            found = rows.select("doc_id", *equal, *columns).join(named, equal).where("doc_id = node")
+            return found.dropDuplicates(["node", *equal]).select("node", *columns)
+
+        bucket = Window.partitionBy("bucket", "band")
+        spread = representatives(lowest, "bands").select("node", F.posexplode("bands").alias("band", "bucket"))
+        members = stored(spread.withColumn("pivot", F.min("node").over(bucket)).withColumn(
+            "last", F.max("node").over(bucket)).where("pivot < last").drop("last"), "members")
+        nodes = members.select("node").distinct()
+
+        # Most documents share no bucket, so only the others' sketches and texts are kept for comparison.
+        classes = stored(representatives(lowest.join(nodes, "node", "left_semi"), "sketch", "bands"), "representatives")
+        compared = stored(texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi").distinct(), "texts")
+
+        stars = members.where("node > pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        likely = stored(likely_pairs(stars, classes, similarity), "likely")
+        links = stored(confirm(likely, compared, similarity), "links")
+        groups = connected_components(Graph(nodes.toDF("id"), links.toDF("src", "dst"))).toDF("node", "component")
+        between = stored(pairs_between_groups(members.join(groups, "node"), classes, similarity), "more-likely")
+        more = stored(confirm(between, compared, similarity), "more-links")
+        edges = links.union(more).toDF("src", "dst")
+        groups = connected_components(Graph(nodes.toDF("id"), edges)).toDF("node", "component")
+        named = stored(lowest.join(groups, "node", "left").select(
+            *equal, F.coalesce("component", "node").alias("component")), "groups")
 
-    named = lowest.join(groups, "node", "left").select(*equal, F.coalesce("component", "node").alias("component"))
     return rows.select("doc_id", "n_shingles", *equal).join(named, equal, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(
             F.col("doc_id")).alias("component_id"))

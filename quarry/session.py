@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,12 +67,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
-    """Jobs started inside send batches of about ``size`` bytes to Python workers; the session's own limit returns after."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+def _setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, size)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def arrow_batches(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Jobs started inside send batches of about ``size`` bytes to Python workers; the session's own limit returns after."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started inside delete their shuffle files when they end, not at some later garbage collection."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)

@@ -42,6 +42,14 @@ def test_groups_of_near_copies(spark, chance, ordered, odd_docs, monkeypatch):
     assert near_duplicates.near_duplicates(odd_docs.limit(0)).isEmpty()
 
 
+def test_unlike_documents_are_sketched_once(spark, chance, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "scratch_path", lambda *_: str(tmp_path / "tables"))
+    docs = [(i, " ".join(f"w{chance.randint(0, 10**9)}" for _ in range(20))) for i in range(2000)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1))
+    assert found.where("doc_id = component_id").count() == len(docs)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 1000 * len(docs)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
     docs = [(1, text(1)), (1, text(1)), (2, text(1) + " more"), (None, text(1)), (None, text(2)), (None, text(2)),
