Toxicity: search the lexicon once for each word, from the half that an edit leaves

Symptom: op9_toxicity spent most of its time in Python, looking up the same rare words again and again.
Evidence: A task forgot all its words after 150,000 of them, and each word took about ten cuts and hashes just to rule out a misspelling. Over 0.51 GB: 648 CPU seconds a GB, 608 of them Python, 35 JVM, 2 GC.
Fix: Words without evidence are remembered by their 8-byte names, so far more fit in less room. The edit search starts below the half of the word that is spelt right. Evidence is summed with NumPy, and quotation marks are read only near words that have one before them.
Effect: at 0.6 GB of input CPU 649 -> 457 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3800 -> 1556 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 12.23 GB, longest task 88 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 359 -> 279 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -45,7 +45,8 @@ LEAST_EVIDENCE = 1.5
 CONTEXT_BYTES = 160
 WHOLE = "$"  # ends an entry that is a whole word
 FEATURES = 6
-KNOWN_WORDS = 150_000  # words whose evidence a task remembers
+KNOWN_WORDS = 100_000  # words whose evidence a task remembers
+PLAIN_WORDS = 500_000  # words without evidence that it remembers; they take little room
 WORD = re.compile(r"[^\W_]{3,}")
 
 
@@ -68,59 +69,65 @@ def evidence(toxic: float, other: float, model: Model) -> float:
     return math.log((toxic + 0.5) / (model.toxic + 1)) - math.log((other + 1) / (model.other + 1))
 
 
-def shortened(word: str) -> set[str]:
-    """``word`` and what is left of it without any one letter."""
-    return {word, *(word[:i] + word[i + 1:] for i in range(len(word)))}
+def below(node: dict | None, letters: str) -> dict | None:
+    """What ``letters`` lead to from ``node``, if anything."""
+    for letter in letters:
+        if node is None:
+            return None
+        node = node.get(letter)
+    return node
+
+
+def one_edit(node: dict, rest: str) -> set[str]:
+    """Entries below ``node`` whose letters from there are at most one edit away from ``rest``.
+
+    This is a Levenshtein automaton: once the edit is spent, what is left has to be in the trie as it is.
+    """
+    ends = []
+    for place, letter in enumerate(rest):
+        after = rest[place + 1:]
+        following = after[:1] or WHOLE
+        if following in node:  # one letter too many in the word
+            ends.append(below(node, after))
+        for other, child in node.items():
+            if other != WHOLE:
+                if letter in child:  # one letter too few
+                    ends.append(below(child, rest[place:]))
+                if following in child:  # another letter
+                    ends.append(below(child, after))
+        node = node.get(letter)
+        if node is None:
+            break
+    else:
+        ends += [node, *(child for letter, child in node.items() if letter != WHOLE)]
+    return {end[WHOLE] for end in ends if end and WHOLE in end}
 
 
 class Trie:
-    """Whole words of the lexicon, searched with a Levenshtein automaton of one edit."""
+    """Whole words of the lexicon, searched with a Levenshtein automaton of one edit.
+
+    An edit leaves one half of a word as it is. So the search begins below that half, where few
+    entries are left: in a trie of the words for the first half, in one of the reversed words for
+    the second. Most words have neither half there and need no search.
+    """
 
     def __init__(self, words: list[str]):
-        self.root: dict = {}
+        self.forward: dict = {}
+        self.backward: dict = {}
         for word in words:
-            node = self.root
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[WHOLE] = word
-        #: Words that are one edit apart have a member of ``shortened`` in common.
-        self.shortened = {x for w in words for x in shortened(w)}
-        self.longest = max(map(len, words), default=0)
+            for node, letters in ((self.forward, word), (self.backward, word[::-1])):
+                for letter in letters:
+                    node = node.setdefault(letter, {})
+                node[WHOLE] = word
 
     def near(self, word: str) -> list[str]:
         """Entries at most one edit away from ``word``."""
-        if len(word) > self.longest + 1 or self.shortened.isdisjoint(shortened(word)):
-            return []
-        found: dict[str, None] = {}
-
-        def finish(node: dict | None, place: int) -> None:
-            """The edit is spent, so the rest of the word has to be in the trie as it is."""
-            for letter in word[place:]:
-                if node is None:
-                    return
-                node = node.get(letter)
-            if node and WHOLE in node:
-                found[node[WHOLE]] = None
-
-        node: dict | None = self.root  # reached without an edit
-        for place in range(len(word) + 1):
-            if place < len(word):
-                finish(node, place + 1)  # one letter too many in the word
-                after = word[place + 1:place + 2] or WHOLE
-            else:
-                after = None
-            own = word[place:place + 1] or WHOLE
-            for letter, child in node.items():
-                if letter != WHOLE:
-                    if own in child:  # one letter too few
-                        finish(child, place)
-                    if after in child:  # another letter
-                        finish(child, place + 1)
-            node = node.get(word[place]) if place < len(word) else None
-            if node is None:
-                break
-            if place + 1 == len(word) and WHOLE in node:
-                found[node[WHOLE]] = None
+        first, second = word[:len(word) // 2], word[len(word) // 2:]
+        found: set[str] = set()
+        if node := below(self.forward, first):
+            found |= one_edit(node, second)
+        if node := below(self.backward, second[::-1]):
+            found |= one_edit(node, first[::-1])
         return list(found)
 
 
@@ -128,7 +135,9 @@ class Scorer:
     """The regression's inputs for pieces of text."""
 
     def __init__(self, model: Model):
-        self.seen: dict[bytes, tuple[bool, tuple[float, ...]] | None] = {}
+        self.seen: dict[bytes, tuple[bool, tuple[float, ...]]] = {}
+        #: Sorted names of words without evidence, as most words are. The first stands for no word.
+        self.plain = np.zeros(1, np.uint64)
         #: Each entry's evidence, as it is, without one toxic document, and without one other document.
         self.values = {k: (evidence(t, c, model), evidence(t - 1, c, model), evidence(t, max(0, c - 1), model))
                        for k, (t, c) in model.entries.items()}
@@ -136,13 +145,34 @@ class Scorer:
 
     def of_word(self, word: str) -> tuple[bool, tuple[float, ...]] | None:
         """Whether ``word`` is misspelt, and its evidence."""
-        get = self.values.get
-        found = [x for x in (get(word + WHOLE), *(get(word[:n]) for n in BEGINNINGS if n <= len(word))) if x]
-        if found:
+        values = self.values
+        if found := [values[x] for x in (word + WHOLE, *[word[:n] for n in BEGINNINGS]) if x in values]:
             return False, max(found)
-        near = [self.values[x + WHOLE] for x in self.trie.near(word)]
+        near = [values[x + WHOLE] for x in self.trie.near(word)]
         return (True, max(near)) if near else None
 
+    def with_evidence(self, names: np.ndarray, data: bytes, start: np.ndarray, end: np.ndarray
+                      ) -> tuple[list[int], list[tuple[bool, tuple[float, ...]]]]:
+        """Places of the words that ``of_word`` finds something for, and what it finds. ``names`` ascend."""
+        if len(self.seen) > KNOWN_WORDS:
+            self.seen.clear()
+        if len(self.plain) > PLAIN_WORDS:
+            self.plain = self.plain[:1]
+        place = np.searchsorted(self.plain, names)
+        rest = np.flatnonzero(self.plain.take(place, mode="clip") != names)
+        known, found, plain = [], [], []
+        for k, a, b in zip(rest.tolist(), start[rest].tolist(), end[rest].tolist(), strict=True):
+            word = data[a:b]
+            value = self.seen.get(word) or self.of_word(word.decode("utf-8", "replace").lower())
+            if value:
+                self.seen[word] = value
+                known.append(k)
+                found.append(value)
+            else:
+                plain.append(k)
+        self.plain = np.insert(self.plain, place[plain], names[plain])
+        return known, found
+
     def features(self, raw: np.ndarray, at: np.ndarray, without: np.ndarray) -> np.ndarray:
         """For each row: highest, second and summed evidence, the highest of misspelt and
         of quoted words, and the text's length. ``without`` says whose label to leave out:
@@ -150,38 +180,37 @@ class Scorer:
         names, start, end, row = words_in(raw, at)
         out = np.zeros((len(at) - 1, FEATURES))
         out[:, 5] = np.log1p(np.diff(row))
-        _, sample, which = np.unique(names, return_index=True, return_inverse=True)
-        data, known, seen = raw.tobytes(), {}, self.seen
-        if len(seen) > KNOWN_WORDS:
-            seen.clear()
-        for k, (a, b) in enumerate(zip(start[sample].tolist(), end[sample].tolist(), strict=True)):
-            word = data[a:b]
-            if word not in seen:
-                seen[word] = self.of_word(word.decode("utf-8", "replace").lower())
-            if seen[word]:
-                known[k] = seen[word]
-        hit = np.zeros(len(sample), bool)
-        hit[list(known)] = True
-        places = np.flatnonzero(hit[which])
+        words, sample, which = np.unique(names, return_index=True, return_inverse=True)
+        data = raw.tobytes()
+        known, found = self.with_evidence(words, data, start[sample], end[sample])
+        if not known:
+            return out
+        hit = np.full(len(words), -1)
+        hit[known] = np.arange(len(known))
+        places = np.flatnonzero(hit[which] >= 0)
+        word, of = hit[which[places]], np.searchsorted(row, places, "right") - 1
+        value = np.maximum(0.0, np.array([values for _, values in found])[word, without[of]])
         quoted = inside_quotes(data, start[places], end[places])
-        for place, q, r in zip(places.tolist(), quoted.tolist(), (np.searchsorted(row, places, "right") - 1).tolist(),
-                               strict=True):
-            misspelt, values = known[int(which[place])]
-            value = max(0.0, values[without[r]])
-            if q or misspelt:
-                out[r, 4 if q else 3] = max(out[r, 4 if q else 3], value)
-            else:
-                out[r, 1] = max(out[r, 1], min(out[r, 0], value))
-                out[r, 0] = max(out[r, 0], value)
-                out[r, 2] += value
-        out[:, 2] = np.log1p(out[:, 2])
+        misspelt = np.array([x for x, _ in found])[word] & ~quoted
+        np.maximum.at(out[:, 4], of[quoted], value[quoted])
+        np.maximum.at(out[:, 3], of[misspelt], value[misspelt])
+        plain = ~quoted & ~misspelt
+        of, value = of[plain], value[plain]
+        out[:, 2] = np.log1p(np.bincount(of, value, len(out)))
+        order = np.lexsort((value, of))  # values ascend in each row, so the highest is assigned last
+        of, value = of[order], value[order]
+        out[of, 0] = value
+        lower = np.flatnonzero(of[:-1] == of[1:])
+        out[of[lower], 1] = value[lower]
         return out
 
 
 def inside_quotes(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Whether each word stands between quotation marks of its own line and close by."""
     out = np.zeros(len(start), bool)
-    for i, (a, b) in enumerate(zip(start.tolist(), end.tolist(), strict=True)):
+    marks = np.flatnonzero(np.isin(np.frombuffer(data, np.uint8), OPENING))
+    some = np.flatnonzero(np.searchsorted(marks, start - CONTEXT_BYTES) < np.searchsorted(marks, start))
+    for i, a, b in zip(some.tolist(), start[some].tolist(), end[some].tolist(), strict=True):
         before = data[max(0, a - CONTEXT_BYTES):a].rpartition(b"\n")[2]
         after = data[b:b + CONTEXT_BYTES].partition(b"\n")[0]
         out[i] = before.count(b'"') % 2 == 1 and b'"' in after or any(
@@ -190,6 +219,7 @@ def inside_quotes(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray
 
 
 QUOTES = [tuple(x.encode() for x in pair) for pair in ("“”", "„“", "«»", "»«")]
+OPENING = np.array(sorted({ord('"'), *(x[0] for x, _ in QUOTES)}), np.uint8)  # first bytes of opening marks
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Near copies, recurring lines and toxic documents."""
 
+import itertools
 import re
 
 import numpy as np
@@ -152,6 +153,41 @@ def test_one_edit_finds_an_entry():
                     "iidot": [], "ptahetic": [], "idiotic": []}
 
 
+def test_near_entries_are_those_within_one_edit():
+    words = ["".join(x) for n in range(1, 6) for x in itertools.product("ab", repeat=n)]
+    entries = words[::3]
+
+    def edits(word):
+        cut = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        return {word, *(a + b[1:] for a, b in cut), *(a + x + b[k:] for a, b in cut for x in "ab" for k in (0, 1))}
+
+    trie = toxicity.Trie(entries)
+    assert {w: sorted(trie.near(w)) for w in words} == {w: sorted(edits(w).intersection(entries)) for w in words}
+
+
+def test_a_word_without_evidence_is_sought_once(monkeypatch):
+    monkeypatch.setattr(toxicity, "KNOWN_WORDS", 0)
+    scorer = toxicity.Scorer(toxicity.Model({"idiot$": (900, 0)}, 1000, 1000, (), 0.0))
+    sought, find = [], scorer.of_word
+    monkeypatch.setattr(scorer, "of_word", lambda word: sought.append(word) or find(word))
+    for text in (b"a table and an idiot", b"an idi0t and a chair", b"a chair and a table"):
+        scorer.features(np.frombuffer(text, np.uint8), np.array([0, len(text)]), np.zeros(1, np.int64))
+    assert sorted(w for w in sought if "id" not in w) == ["a", "an", "and", "chair", "table"]
+
+
+def test_evidence_is_summed_for_each_text():
+    entries = {"idiot$": (900, 0), "fool$": (300, 2), "moron$": (500, 1), "sca": (400, 9)}
+    scorer = toxicity.Scorer(toxicity.Model(entries, 1000, 1000, (), 0.0))
+    # Made up for the test.
+    texts = ["Idiot, fool and moron!", "", 'a "fool" and an idi0t', "a plain text", "scam, scary fool, fool", "fo0l m0ron"]
+    raw, at = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)])
+    idiot, fool, moron, sca = (scorer.values[x][0] for x in entries)
+    want = np.array([(idiot, moron, idiot + fool + moron, 0, 0, 4), (0,) * 6, (0, 0, 0, idiot, fool, 5), (0, 0, 0, 0, 0, 3),
+            (fool, fool, 2 * sca + 2 * fool, 0, 0, 4), (0, 0, 0, moron, 0, 2)], float)
+    want[:, [2, 5]] = np.log1p(want[:, [2, 5]])
+    assert np.allclose(scorer.features(raw, at, np.zeros(len(texts), np.int64)), want)
+
+
 def test_misspellings_of_all_entries_are_sought():
     entries = {"sot$": (3, 0), "oafs$": (3, 0), "nitwit$": (4, 0), "idiot$": (900, 0)}
     scorer = toxicity.Scorer(toxicity.Model(entries, 1000, 1000, (), 0.0))
