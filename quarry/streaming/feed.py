@@ -109,8 +109,8 @@ def annotate_stream(stream: DataFrame, gazetteer: dict[str, str], lexicon_words:
                     out_dir: str, checkpoint: str, interval: str = "2 seconds",
                     available_now: bool = False) -> StreamingQuery:
     """Annotate the feed as it arrives: each micro-batch goes through the batch
-    annotation job (sentences, tags, sentiment), whose sentiment step regroups
-    tokens, and is published as ``out_dir/batch=<id>`` parquet."""
+    annotation job (sentences, tags, sentiment), which reads the lexicon anew,
+    and is published as ``out_dir/batch=<id>`` parquet."""
     root = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
